@@ -142,3 +142,107 @@ def quarantine_reasons(orders: DataFrame, customers: DataFrame) -> DataFrame:
         F.when(F.col("__orphan"), F.lit("orphan_customer")),
     ), lambda r: r.isNotNull())
     return tagged.select(*orders.columns, reasons.alias("reasons"))
+
+
+# ---------------------------------------------------------------------------
+# Single declared tests, returning their violations
+# ---------------------------------------------------------------------------
+
+def test_not_null_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order rows failing the not-null test on amount."""
+    from metricforge.operators.checks import check_not_null
+    return check_not_null(read_source(spark, "raw_orders", source_dir), "amount")
+
+
+def test_unique_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order ids occurring more than once, with their counts."""
+    from metricforge.operators.checks import check_unique
+    return check_unique(read_source(spark, "raw_orders", source_dir), "order_id")
+
+
+def test_accepted_values_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer tiers outside the accepted list, with their counts."""
+    from metricforge.operators.checks import check_accepted_values
+    return check_accepted_values(read_source(spark, "raw_customers", source_dir), "customer_tier",
+                                 ACCEPTED_TIERS)
+
+
+def test_relationships_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order rows whose customer id matches no customer."""
+    from metricforge.operators.checks import check_relationship
+    return check_relationship(read_source(spark, "raw_orders", source_dir), "customer_id",
+                              read_source(spark, "raw_customers", source_dir), "customer_id")
+
+
+def test_range_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """File-change rows with negative line counts, once per failing column."""
+    from metricforge.operators.checks import check_between
+    changes = read_source(spark, "file_changes", source_dir)
+    parts = [check_between(changes, c, low=0).withColumn("failing_column", F.lit(c))
+             for c in ("lines_added", "lines_deleted")]
+    return parts[0].unionByName(parts[1])
+
+
+# ---------------------------------------------------------------------------
+# Freshness of the git sources
+# ---------------------------------------------------------------------------
+
+# Hours after the newest load before a source warns and errors.
+FRESHNESS_LIMITS = (
+    ("git_commits", 24, 36),
+    ("pull_requests", 12, 36),
+    ("file_changes", 24, 36),
+)
+
+
+def source_freshness(tables: dict[str, DataFrame], limits=FRESHNESS_LIMITS, *,
+                     loaded_at: str = "_loaded_at", now=None) -> DataFrame:
+    """One row per table: newest load time, its age in hours and ``pass``,
+    ``warn`` or ``error`` (an empty table errors)."""
+    from metricforge.functions.dates import hours_between
+
+    now = runs.now_or_clock(now)
+    parts = []
+    for name, warn, error in limits:
+        age = hours_between(F.col("max_loaded_at"), F.lit(now))
+        status = (F.when(F.col("age_hours").isNull() | (F.col("age_hours") > error), "error")
+                  .when(F.col("age_hours") > warn, "warn").otherwise("pass"))
+        parts.append(tables[name].agg(F.max(loaded_at).alias("max_loaded_at"))
+                     .select(F.lit(name).alias("table_name"), "max_loaded_at",
+                             age.alias("age_hours"), F.lit(warn).cast("int").alias("warn_after_hours"),
+                             F.lit(error).cast("int").alias("error_after_hours"))
+                     .withColumn("status", status))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def source_freshness_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    tables = {name: read_source(spark, name, source_dir) for name, _, _ in FRESHNESS_LIMITS}
+    return source_freshness(tables, now=runs.NOW)
+
+
+# ---------------------------------------------------------------------------
+# Quarantine of invalid orders
+# ---------------------------------------------------------------------------
+
+def order_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tag raw orders with their failed tests, store clean rows and
+    quarantined rows in two tables and the counts per reason in a third;
+    return all tagged rows as stored."""
+    from metricforge.session import ensure_checkpoint_dir, table_path
+    from metricforge.sources.files import write_table
+
+    tagged = quarantine_reasons(read_source(spark, "raw_orders", source_dir),
+                                read_source(spark, "raw_customers", source_dir))
+    ensure_checkpoint_dir(spark)
+    frozen = tagged.checkpoint(eager=True)
+    clean_path = table_path(spark, "orders_clean")
+    bad_path = table_path(spark, "orders_quarantine")
+    write_table(frozen.where(F.size("reasons") == 0), clean_path)
+    write_table(frozen.where(F.size("reasons") > 0), bad_path)
+    counts = (frozen.select(F.explode("reasons").alias("reason")).groupBy("reason")
+              .agg(F.count(F.lit(1)).alias("rows")))
+    write_table(counts, table_path(spark, "orders_quarantine_counts"))
+    return spark.read.parquet(clean_path).unionByName(spark.read.parquet(bad_path))
