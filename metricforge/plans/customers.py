@@ -225,7 +225,7 @@ def build_rollup(spark: SparkSession, source_dir: str, *, tiers=None,
 
 def customer_order_rollup_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the stored rollup table in full and return it."""
-    path = table_path(spark, "customer_order_rollup")
+    path = table_path(spark, "customer_order_rollup", source_dir)
     write_table(build_rollup(spark, source_dir), path)
     return read_stored(spark, path, ROLLUP_SCHEMA)
 
@@ -239,7 +239,7 @@ def build_mart(spark: SparkSession, source_dir: str, *, as_of=runs.AS_OF,
                now=runs.NOW) -> DataFrame:
     """The mart, built from a freshly stored rollup (storing it cuts the
     lineage the rank passes would otherwise recompute)."""
-    rollup_path = table_path(spark, "customer_order_rollup")
+    rollup_path = table_path(spark, "customer_order_rollup", source_dir)
     write_table(build_rollup(spark, source_dir, as_of=as_of, now=now), rollup_path)
     rollup = read_stored(spark, rollup_path, ROLLUP_SCHEMA)
     return customer_lifetime_value(rollup, now=now)
@@ -256,9 +256,9 @@ def customer_value_mart_job(spark: SparkSession, source_dir: str) -> DataFrame:
     The test report is stored beside the mart."""
     from metricforge.plans.suites import mart_tests
 
-    path = table_path(spark, "customer_value_mart")
+    path = table_path(spark, "customer_value_mart", source_dir)
     stored = store_mart(build_mart(spark, source_dir), path)
-    write_table(mart_tests(stored), table_path(spark, "customer_value_mart_tests"))
+    write_table(mart_tests(stored), table_path(spark, "customer_value_mart_tests", source_dir))
     return stored
 
 

@@ -183,7 +183,7 @@ def customer_snapshot_history_job(spark: SparkSession, source_dir: str) -> DataF
     from metricforge.sources.catalog import read_source
 
     hist = refresh_history(spark, read_source(spark, "raw_customers", source_dir),
-                           table_path(spark, "customer_history"), "customer_id",
+                           table_path(spark, "customer_history", source_dir), "customer_id",
                            CUSTOMER_TRACKED, "_loaded_at")
     return hist.select("customer_id", *CUSTOMER_TRACKED, "valid_from", "valid_to", "is_current")
 
@@ -194,7 +194,7 @@ def roster_snapshot_history_job(spark: SparkSession, source_dir: str) -> DataFra
     from metricforge.sources.catalog import read_source
 
     hist = refresh_history(spark, read_source(spark, "team_members", source_dir),
-                           table_path(spark, "roster_history"), "developer_id",
+                           table_path(spark, "roster_history", source_dir), "developer_id",
                            ROSTER_TRACKED, "start_date", order_by=["team_id"])
     return hist.select("developer_id", *ROSTER_TRACKED, "valid_from", "valid_to", "is_current")
 

@@ -92,7 +92,7 @@ def anomaly_backfill_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
     out = anomaly_backfill(read_source(spark, "daily_metrics", source_dir),
                            runs.BACKFILL_FIRST, runs.BACKFILL_LAST)
-    path = table_path(spark, "build_minute_anomalies")
+    path = table_path(spark, "build_minute_anomalies", source_dir)
     replace_partitions(out, path, ["metric_date"])
     stored = spark.read.parquet(path).select(*out.columns)
     return stored.where(F.col("metric_date").between(F.lit(runs.BACKFILL_FIRST),

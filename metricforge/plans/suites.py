@@ -238,11 +238,11 @@ def order_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
                                 read_source(spark, "raw_customers", source_dir))
     ensure_checkpoint_dir(spark)
     frozen = tagged.checkpoint(eager=True)
-    clean_path = table_path(spark, "orders_clean")
-    bad_path = table_path(spark, "orders_quarantine")
+    clean_path = table_path(spark, "orders_clean", source_dir)
+    bad_path = table_path(spark, "orders_quarantine", source_dir)
     write_table(frozen.where(F.size("reasons") == 0), clean_path)
     write_table(frozen.where(F.size("reasons") > 0), bad_path)
     counts = (frozen.select(F.explode("reasons").alias("reason")).groupBy("reason")
               .agg(F.count(F.lit(1)).alias("rows")))
-    write_table(counts, table_path(spark, "orders_quarantine_counts"))
+    write_table(counts, table_path(spark, "orders_quarantine_counts", source_dir))
     return spark.read.parquet(clean_path).unionByName(spark.read.parquet(bad_path))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -52,10 +53,22 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def table_path(spark: SparkSession, name: str, root: str | None = None) -> str:
-    """Location of a stored table: ``<root>/<name>``, root defaulting to
-    ``<shared dir>/warehouse``."""
-    base = root.rstrip("/") if root else shared_dir(spark) + "/warehouse"
+def warehouse_root(spark: SparkSession, source_dir: str | None = None) -> str:
+    """Folder of the tables built from one source location:
+    ``<shared dir>/warehouse/<tag>``, the tag being a short hash of the
+    location, so builds from different locations never share state."""
+    base = shared_dir(spark) + "/warehouse"
+    if source_dir is None:
+        return base + "/default"
+    tag = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{base}/{tag}"
+
+
+def table_path(spark: SparkSession, name: str, source_dir: str | None = None,
+               root: str | None = None) -> str:
+    """Location of a stored table: ``<root>/<name>``, root defaulting to the
+    warehouse of ``source_dir``."""
+    base = root.rstrip("/") if root else warehouse_root(spark, source_dir)
     return f"{base}/{name}"
 
 
