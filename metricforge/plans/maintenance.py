@@ -34,7 +34,8 @@ def read_cutoff(spark: SparkSession, state_path: str) -> dt.datetime | None:
         row = spark.read.schema(CUTOFF_SCHEMA).parquet(state_path).agg(F.max("loaded_until")).first()
     except AnalysisException:
         return None
-    return row[0]
+    value = row[0]
+    return None if value is None else value.astimezone(runs.UTC)
 
 
 def record_cutoff(spark: SparkSession, state_path: str, loaded_until: dt.datetime,
@@ -63,6 +64,7 @@ def upsert_increment(spark: SparkSession, source: DataFrame, path: str, key: str
     cutoff = read_cutoff(spark, state_path)
     updates = new_loads(source, cutoff, until, loaded_at)
     newest = updates.agg(F.max(loaded_at)).first()[0]
+    newest = None if newest is None else newest.astimezone(runs.UTC)
     if newest is None:
         if table_exists(spark, path):
             return spark.read.parquet(path).select(*source.columns)
@@ -108,6 +110,7 @@ def refresh_customer_value(spark: SparkSession, raw_customers: DataFrame, raw_or
               .where(F.col("_loaded_at") > F.lit(cutoff)) if cutoff else
               customers.select("_loaded_at").union(orders.select("_loaded_at")))
     newest = newest.agg(F.max("_loaded_at")).first()[0]
+    newest = None if newest is None else newest.astimezone(runs.UTC)
     exists = cutoff is not None and table_exists(spark, mart_path)
     if exists and newest is None:
         return read_stored(spark, mart_path, MART_SCHEMA)
