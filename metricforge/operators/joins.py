@@ -34,19 +34,21 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_threshold(table: DataFrame, count_col: str, min_hot_rows: int = 100_000) -> Column:
+def hot_threshold(table: DataFrame, count_col: str, min_hot_rows: int = 100_000,
+                  total_rows: Column | None = None) -> Column:
     """Rows per key above which a key counts as hot: the larger of
     ``min_hot_rows`` and a quarter of an evenly balanced partition. At most
-    ``4 * partitions`` keys can be hot, which bounds what is broadcast."""
+    ``4 * partitions`` keys can be hot, which bounds what is broadcast.
+    ``total_rows`` may be given when already known (a scalar subquery)."""
     parts = shuffle_partitions(table)
-    return table.agg(
-        F.greatest(F.lit(float(min_hot_rows)), F.sum(count_col) / F.lit(4.0 * parts))
-    ).scalar()
+    if total_rows is None:
+        total_rows = table.agg(F.sum(count_col)).scalar()
+    return F.greatest(F.lit(float(min_hot_rows)), total_rows / F.lit(4.0 * parts))
 
 
 def attach_by_key(rows: DataFrame, table: DataFrame, keys: Sequence[str],
                   count_col: str, min_hot_rows: int = 100_000,
-                  salts: int | None = None) -> DataFrame:
+                  salts: int | None = None, total_rows: Column | None = None) -> DataFrame:
     """Inner-join ``rows`` to a per-key ``table`` whose ``count_col`` holds
     how many rows of ``rows`` carry each key, without a hot key landing in
     one task.
@@ -59,7 +61,7 @@ def attach_by_key(rows: DataFrame, table: DataFrame, keys: Sequence[str],
     """
     keys = list(keys)
     salts = salts or shuffle_partitions(rows)
-    threshold = hot_threshold(table, count_col, min_hot_rows)
+    threshold = hot_threshold(table, count_col, min_hot_rows, total_rows)
     is_hot = F.col(count_col) > threshold
     hot_keys = F.broadcast(table.where(is_hot).select(*keys).withColumn("__hot", F.lit(True)))
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns],

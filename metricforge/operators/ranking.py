@@ -35,22 +35,34 @@ def value_counts(df: DataFrame, value: str, partition_by: Sequence[str] = ()) ->
             .agg(F.count(F.lit(1)).alias(CNT)))
 
 
+def _bucket_bounds(counts: DataFrame, value: str, n_buckets: int):
+    """Approximate quantile cut points of ``value`` (a sketch, as a scalar
+    subquery) and the total row count, from one aggregate."""
+    probs = F.array(*[F.lit(i / n_buckets) for i in range(1, n_buckets)])
+    stats = counts.agg(F.struct(
+        F.percentile_approx(F.col(value).cast("double"), probs, 10_000).alias("bounds"),
+        F.sum(CNT).alias("total")).alias("s"))
+    return stats.scalar()
+
+
+def _with_bucket(counts: DataFrame, value: str, stats) -> DataFrame:
+    vd = F.col(value).cast("double")
+    return (counts.withColumn("__s", stats)
+            .select(*counts.columns,
+                    F.size(F.filter(F.col("__s.bounds"), lambda b: b < vd)).alias("__bucket")))
+
+
 def rows_before(counts: DataFrame, value: str, partition_by: Sequence[str] = (),
                 descending: bool = False, buckets: int | None = None,
-                out_col: str = "__before") -> DataFrame:
+                out_col: str = "__before", stats=None) -> DataFrame:
     """Adds ``out_col`` to a :func:`value_counts` table: the number of rows
-    of the same partition strictly before each value in the order."""
+    of the same partition strictly before each value in the order.
+    ``stats`` (from :func:`_bucket_bounds`) may be shared between calls
+    over the same values."""
     keys = list(partition_by)
-    n_buckets = max(1, buckets or shuffle_partitions(counts))
-    vd = F.col(value).cast("double")
-    if n_buckets > 1:
-        probs = F.array(*[F.lit(i / n_buckets) for i in range(1, n_buckets)])
-        bounds = counts.agg(F.percentile_approx(vd, probs, 10_000)).scalar()
-        vc = (counts.withColumn("__bounds", bounds)
-              .withColumn("__bucket", F.size(F.filter("__bounds", lambda b: b < vd)))
-              .drop("__bounds"))
-    else:
-        vc = counts.withColumn("__bucket", F.lit(0))
+    n_buckets = max(2, buckets or shuffle_partitions(counts))
+    stats = stats if stats is not None else _bucket_bounds(counts, value, n_buckets)
+    vc = _with_bucket(counts, value, stats)
     bucket_order = F.col("__bucket").desc() if descending else F.col("__bucket").asc()
     value_order = F.col(value).desc() if descending else F.col(value).asc()
     earlier = (Window.unboundedPreceding, -1)
@@ -61,7 +73,7 @@ def rows_before(counts: DataFrame, value: str, partition_by: Sequence[str] = (),
         *keys, "__bucket",
         F.coalesce(F.sum("__bucket_rows").over(w_bucket), F.lit(0)).alias("__offset"))
     w_in = Window.partitionBy(*keys, "__bucket").orderBy(value_order).rowsBetween(*earlier)
-    inside = vc.withColumn("__inside", F.coalesce(F.sum(CNT).over(w_in), F.lit(0)))
+    inside = vc.select(*vc.columns, F.coalesce(F.sum(CNT).over(w_in), F.lit(0)).alias("__inside"))
     joined = null_safe_join(inside, F.broadcast(offsets), [*keys, "__bucket"], "inner")
     return joined.select(*counts.columns,
                          (F.col("__offset") + F.col("__inside")).cast("long").alias(out_col))
@@ -83,15 +95,19 @@ def rank_and_percent(df: DataFrame, value: str, partition_by: Sequence[str],
                      rank_col: str, percent_col: str, buckets: int | None = None) -> DataFrame:
     """Descending ``rank()`` within ``partition_by`` and ascending global
     ``percent_rank()`` (``(rank - 1) / (rows - 1)``, 0 for one row), both by
-    ``value``, attached to the rows with a single join."""
+    ``value``, attached to the rows with a single join. One aggregate over
+    the value counts yields the bucket cut points and the row total."""
     keys = list(partition_by)
+    n_buckets = max(2, buckets or shuffle_partitions(df))
     counts = value_counts(df, value, keys)
-    within = rows_before(counts, value, keys, True, buckets, "__rank_before")
+    stats = _bucket_bounds(counts, value, n_buckets)
+    within = rows_before(counts, value, keys, True, n_buckets, "__rank_before", stats)
     overall = counts.groupBy(value).agg(F.sum(CNT).alias(CNT))
-    overall = rows_before(overall, value, (), False, buckets, "__pct_before").drop(CNT)
-    total = counts.agg(F.sum(CNT)).scalar()
+    overall = rows_before(overall, value, (), False, n_buckets, "__pct_before", stats).drop(CNT)
+    total = F.col("__s.total")
     pct = F.when(total <= 1, F.lit(0.0)).otherwise(
         F.col("__pct_before").cast("double") / (total - 1).cast("double"))
-    table = within.join(overall, value).select(
-        *keys, value, CNT, (F.col("__rank_before") + 1).alias(rank_col), pct.alias(percent_col))
-    return attach_by_key(df, table, [*keys, value], CNT)
+    table = (within.join(overall, value).withColumn("__s", stats)
+             .select(*keys, value, CNT, (F.col("__rank_before") + 1).alias(rank_col),
+                     pct.alias(percent_col)))
+    return attach_by_key(df, table, [*keys, value], CNT, total_rows=stats.getField("total"))
