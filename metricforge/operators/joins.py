@@ -48,28 +48,40 @@ def hot_threshold(table: DataFrame, count_col: str, min_hot_rows: int = 100_000,
 
 def attach_by_key(rows: DataFrame, table: DataFrame, keys: Sequence[str],
                   count_col: str, min_hot_rows: int = 100_000,
-                  salts: int | None = None, total_rows: Column | None = None) -> DataFrame:
+                  salts: int | None = None, total_rows: Column | None = None,
+                  collapse_copies: bool = False) -> DataFrame:
     """Inner-join ``rows`` to a per-key ``table`` whose ``count_col`` holds
     how many rows of ``rows`` carry each key, without a hot key landing in
     one task.
 
     Hot keys (see :func:`hot_threshold`) are few by construction, so they are
     broadcast and flagged on the row side map-side. Rows of a hot key are
-    spread over ``salts`` sub-keys, and only hot keys' table rows are
-    replicated once per sub-key; other keys join on sub-key 0. One shuffle
-    join, one pass over ``rows``.
+    spread over ``salts`` sub-keys by a hash of the whole row (deterministic,
+    so a recomputed task sends every row where it went before); only hot
+    keys' table rows are replicated once per sub-key, other keys join on
+    sub-key 0. One shuffle join, one pass over ``rows``.
+
+    Exact copies hash alike, so with ``collapse_copies`` identical rows are
+    first reduced to one row and a multiplicity (a partial aggregate) and
+    expanded again after the join, where no shuffle follows.
     """
     keys = list(keys)
+    cols = rows.columns
     salts = salts or shuffle_partitions(rows)
+    if collapse_copies:
+        rows = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
     threshold = hot_threshold(table, count_col, min_hot_rows, total_rows)
     is_hot = F.col(count_col) > threshold
     hot_keys = F.broadcast(table.where(is_hot).select(*keys).withColumn("__hot", F.lit(True)))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns],
-                               F.monotonically_increasing_id()), F.lit(salts))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(salts))
     salted_rows = (null_safe_join(rows, hot_keys, keys, "left")
                    .withColumn("__salt", F.when(F.col("__hot"), spread).otherwise(F.lit(0)))
                    .drop("__hot"))
     salted_table = (table.withColumn("__salt", F.explode(
         F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
         .drop(count_col))
-    return null_safe_join(salted_rows, salted_table, [*keys, "__salt"], "inner").drop("__salt")
+    out = null_safe_join(salted_rows, salted_table, [*keys, "__salt"], "inner").drop("__salt")
+    if collapse_copies:
+        out = (out.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))))
+               .drop("__copy", "__copies"))
+    return out

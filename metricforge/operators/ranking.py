@@ -74,7 +74,7 @@ def rows_before(counts: DataFrame, value: str, partition_by: Sequence[str] = (),
         F.coalesce(F.sum("__bucket_rows").over(w_bucket), F.lit(0)).alias("__offset"))
     w_in = Window.partitionBy(*keys, "__bucket").orderBy(value_order).rowsBetween(*earlier)
     inside = vc.select(*vc.columns, F.coalesce(F.sum(CNT).over(w_in), F.lit(0)).alias("__inside"))
-    joined = null_safe_join(inside, F.broadcast(offsets), [*keys, "__bucket"], "inner")
+    joined = null_safe_join(inside, offsets, [*keys, "__bucket"], "inner")
     return joined.select(*counts.columns,
                          (F.col("__offset") + F.col("__inside")).cast("long").alias(out_col))
 

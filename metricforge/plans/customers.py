@@ -246,7 +246,7 @@ def build_mart(spark: SparkSession, source_dir: str, *, as_of=runs.AS_OF,
 
 
 def store_mart(mart: DataFrame, path: str) -> DataFrame:
-    write_partitioned(mart, path, "first_order_fiscal_quarter", ["customer_tier"])
+    write_partitioned(mart, path, "first_order_fiscal_quarter", ["customer_tier"], ["customer_id"])
     return read_stored(mart.sparkSession, path, MART_SCHEMA)
 
 

@@ -132,7 +132,7 @@ def quarantine_reasons(orders: DataFrame, customers: DataFrame) -> DataFrame:
     flags = keys.join(known, "customer_id", "left").select(
         "customer_id", "__cnt", F.col("__known").isNull().alias("__orphan"))
     with_key = attach_by_key(orders.where(F.col("customer_id").isNotNull()), flags,
-                             ["customer_id"], "__cnt")
+                             ["customer_id"], "__cnt", collapse_copies=True)
     without_key = orders.where(F.col("customer_id").isNull()).withColumn("__orphan", F.lit(False))
     tagged = with_key.unionByName(without_key)
     status = F.col("status")

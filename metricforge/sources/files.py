@@ -40,16 +40,17 @@ def write_table(df: DataFrame, path: str) -> None:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: str,
-                      cluster_by: list[str] | None = None) -> None:
+                      cluster_by: list[str] | None = None, spread_by: list[str] | None = None) -> None:
     """Replace a table stored in one folder per value of ``partition_by``,
     rows clustered by ``cluster_by`` inside each file.
 
-    Rows are range-partitioned on (partition, cluster) keys first, so each
-    task writes few partition folders and files stay sorted by the cluster
-    keys (min/max statistics then prune well on those columns).
+    Rows are range-partitioned on (partition, cluster, spread) keys, so each
+    task writes few partition folders, files stay sorted by the cluster keys
+    (min/max statistics then prune well on them), and a large folder is
+    split across tasks by the high-cardinality ``spread_by`` keys.
     """
     cluster_by = list(cluster_by or [])
-    keys = [partition_by, *cluster_by]
+    keys = [partition_by, *cluster_by, *(spread_by or [])]
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         df.repartitionByRange(n, *[F.col(k) for k in keys])
@@ -66,13 +67,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     ``df`` must not read from ``path`` itself (checkpoint it first if it
     does).
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
