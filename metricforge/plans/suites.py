@@ -103,22 +103,11 @@ def git_source_tests_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def model_tests_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The declared tests of the built models: staging, rollup, mart, QC."""
-    from metricforge.plans.customers import build_mart, build_rollup
-    from metricforge.plans.qc import qc_catalog, statistical_qc
+    """The declared tests of the built models (staging views, rollup, mart
+    and QC table), each run on the stored node right after it is built."""
+    from metricforge.plans.build import full_build
 
-    customers, orders = staged_inputs(spark, source_dir)
-    rollup = build_rollup(spark, source_dir)
-    mart = build_mart(spark, source_dir)
-    catalog = qc_catalog(spark, source_dir, mart=mart)
-    checks = read_source(spark, "stats_qc_checks", source_dir)
-    qc = statistical_qc(checks, catalog, as_of=runs.AS_OF, now=runs.NOW)
-    tables = {"stage_customers": customers, "stage_orders": orders,
-              "customer_order_rollup": rollup, "customer_value_mart": mart, "statistical_qc": qc}
-    tests = (
-        STAGING_TESTS[:3] + STAGING_TESTS[3:] + ROLLUP_TESTS + MART_TESTS + QC_TESTS
-    )
-    return run_tests(tables, tests)
+    return full_build(spark, source_dir).drop("node")
 
 
 def quarantine_reasons(orders: DataFrame, customers: DataFrame) -> DataFrame:
