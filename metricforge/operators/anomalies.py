@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricforge.functions.dates import as_date
+from metricforge.operators.joins import null_safe_join
 
 
 def nan_to_null(c: Column) -> Column:
@@ -24,6 +25,35 @@ def _clean(df: DataFrame, metric: str) -> DataFrame:
     return df
 
 
+def baseline_stats(df: DataFrame, groups: Sequence[str], value: str,
+                   mean_col: str = "mean_val", stddev_col: str = "stddev_val",
+                   extra: Sequence[Column] = ()) -> DataFrame:
+    """Per group: count, mean and sample deviation of ``value`` (NULLs
+    skipped; deviation NULL below two values), plus ``extra`` aggregates.
+
+    The deviation is computed in two passes, the mean first and then the
+    squared distances from it, so data whose deviations are exactly
+    representable (counts, cents, flat series) get an exact deviation and a
+    z-score at a limit compares as it should, independent of the order in
+    which partial aggregates merge.
+    """
+    groups = list(groups)
+    v = F.col(value).cast("double")
+    first = df.groupBy(*groups).agg(F.count(v).alias("__n"), F.avg(v).alias(mean_col), *extra)
+    if groups:
+        joined = null_safe_join(df.select(*groups, v.alias("__v")), first.select(*groups, mean_col),
+                                groups, "inner")
+    else:
+        joined = df.select(v.alias("__v"), first.select(mean_col).scalar().alias(mean_col))
+    squares = joined.groupBy(*groups).agg(
+        F.sum((F.col("__v") - F.col(mean_col)) * (F.col("__v") - F.col(mean_col))).alias("__ss"))
+    n = F.col("__n")
+    sd = F.when(n >= 2, F.sqrt(F.col("__ss") / (n - 1)))
+    out = null_safe_join(first, squares, groups, "left") if groups else first.withColumn(
+        "__ss", squares.select("__ss").scalar())
+    return out.withColumn(stddev_col, sd).drop("__ss")
+
+
 def zscore(value: Column, mean: Column, stddev: Column) -> Column:
     """``(value - mean) / stddev``; NULL when the deviation is 0 or NULL."""
     return F.when(stddev != 0, (value.cast("double") - mean) / stddev)
@@ -52,11 +82,10 @@ def score_rows(df: DataFrame, metric: str, groups: Sequence[str] = (), lookback_
     current = df.where(d == F.lit(day))
     groups = list(groups)
     if groups:
-        stats = base.groupBy(*groups).agg(F.avg(m).alias("mean_val"),
-                                          F.stddev_samp(m).alias("stddev_val"))
+        stats = baseline_stats(base, groups, metric).drop("__n")
         scored = current.join(stats, groups, "inner")
     else:
-        stats = base.agg(F.avg(m).alias("mean_val"), F.stddev_samp(m).alias("stddev_val"))
+        stats = baseline_stats(base, (), metric)
         scored = (current.withColumn("mean_val", stats.select("mean_val").scalar())
                   .withColumn("stddev_val", stats.select("stddev_val").scalar()))
     return scored.withColumn("z_score", zscore(m, F.col("mean_val"), F.col("stddev_val")))
@@ -99,9 +128,8 @@ def backfill_scores(df: DataFrame, metric: str, groups: Sequence[str], date: str
     run_day = F.explode(F.sequence(F.greatest(F.date_add(d, 1), F.lit(first)),
                                    F.least(F.date_add(d, lookback_days), F.lit(last))))
     m = F.col(metric)
-    stats = (hist.select(*groups, m, run_day.alias("__run"))
-             .groupBy("__run", *groups)
-             .agg(F.avg(m).alias("mean_val"), F.stddev_samp(m).alias("stddev_val")))
+    stats = baseline_stats(hist.select(*groups, m, run_day.alias("__run")), ["__run", *groups],
+                           metric).drop("__n")
     current = df.where((d >= F.lit(first)) & (d <= F.lit(last))).withColumn("__run", d)
     scored = current.join(stats, ["__run", *groups], "inner").drop("__run")
     return scored.withColumn("z_score", zscore(m, F.col("mean_val"), F.col("stddev_val")))
