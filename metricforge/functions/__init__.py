@@ -2,6 +2,7 @@
 
 from metricforge.functions.codes import status_code, tier_code
 from metricforge.functions.dates import (
+    audit_stamp,
     calendar_age,
     fiscal_quarter,
     hours_between,
@@ -13,7 +14,7 @@ from metricforge.functions.money import convert_currency, country_currency, usd_
 from metricforge.functions.privacy import hash_email
 
 __all__ = [
-    "status_code", "tier_code", "calendar_age", "fiscal_quarter", "hours_between",
+    "audit_stamp", "status_code", "tier_code", "calendar_age", "fiscal_quarter", "hours_between",
     "month_start", "week_start", "complexity_score", "top_directory",
     "convert_currency", "country_currency", "usd_rate", "hash_email",
 ]

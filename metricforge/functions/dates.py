@@ -80,3 +80,12 @@ def as_timestamp(value) -> dt.datetime:
     if ts.tzinfo is None:
         ts = ts.replace(tzinfo=dt.timezone.utc)
     return ts.astimezone(dt.timezone.utc)
+
+
+def audit_stamp(df, name: str = "loaded_at", now=None):
+    """Stamp every row with one run time (the same instant on every row,
+    unlike a per-row clock)."""
+    import datetime as _dt
+
+    ts = now if now is not None else _dt.datetime.now(tz=_dt.timezone.utc)
+    return df.withColumn(name, F.lit(ts).cast("timestamp"))

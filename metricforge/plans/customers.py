@@ -102,43 +102,73 @@ def stage_orders(raw: DataFrame, *, now: dt.datetime | None = None, rates=USD_RA
     )
 
 
-def customer_order_rollup(customers: DataFrame, orders: DataFrame, *,
-                          as_of: dt.date | None = None,
-                          tiers: Sequence[str] | None = None) -> DataFrame:
-    """Per staged customer group: order dates, count, completed spend (local
-    and USD), mean and largest completed order, tenure months.
+ORDER_STATE = ["customer_id", "__first", "__last", "__n", "__spent", "__usd", "__done_sum",
+               "__done_n", "__largest"]
+COPY_KEYS = ["customer_id", "first_name", "last_name", "customer_tier", "date_of_birth"]
 
-    Semantics are those of a left join of every customer row to every order
-    row of its id, grouped by id, names, tier and age: repeated customer rows
-    multiply counts and sums. It is computed without materialising that
-    join: orders are reduced per customer id first (a partial aggregate, so a
-    reseller account with a tenth of all orders is combined map-side), then
-    joined to the customer groups, one row each, and scaled by the number of
-    identical customer rows. ``tiers`` keeps only those tiers (exact match).
+
+def order_aggregates(orders: DataFrame) -> DataFrame:
+    """Mergeable per-customer-id order aggregates of staged orders: first and
+    last order date, order count, completed spend (local, with 0 for other
+    statuses; USD), completed amount sum and count, largest completed amount.
+
+    A partial aggregate, so a very active account is combined map-side. Two
+    aggregate tables merge exactly with :func:`merge_order_aggregates`.
     """
-    as_of = runs.today_or_clock(as_of)
-    if tiers is not None:
-        customers = customers.where(F.col("customer_tier").isin(list(tiers)))
-    copies = customers.groupBy(*ROLLUP_KEYS).agg(F.count(F.lit(1)).alias("__copies"))
     done = F.col("status") == "completed"
     zero2 = F.lit(Decimal("0.00")).cast("decimal(18,2)")
     zero4 = F.lit(Decimal("0.0000")).cast("decimal(22,4)")
-    per_id = (
+    return (
         orders.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
             F.min("order_date").alias("__first"),
             F.max("order_date").alias("__last"),
             F.count("order_id").alias("__n"),
-            F.sum(F.when(done, F.col("amount")).otherwise(zero2)).alias("__spent"),
-            F.sum(F.when(done, F.col("amount_usd")).otherwise(zero4)).alias("__usd"),
-            F.sum(F.when(done, F.col("amount"))).alias("__done_sum"),
+            F.sum(F.when(done, F.col("amount")).otherwise(zero2)).cast("decimal(38,2)").alias("__spent"),
+            F.sum(F.when(done, F.col("amount_usd")).otherwise(zero4)).cast("decimal(38,4)").alias("__usd"),
+            F.sum(F.when(done, F.col("amount"))).cast("decimal(38,2)").alias("__done_sum"),
             F.count(F.when(done, F.col("amount"))).alias("__done_n"),
             F.max(F.when(done, F.col("amount"))).alias("__largest"),
-            F.lit(True).alias("__matched"),
         )
     )
-    j = copies.join(per_id, "customer_id", "left")
+
+
+def merge_order_aggregates(parts: DataFrame) -> DataFrame:
+    """Combine order aggregate rows of the same customer id (sums add,
+    NULL sums stay NULL only if every part is NULL, extremes combine)."""
+    return parts.groupBy("customer_id").agg(
+        F.min("__first").alias("__first"), F.max("__last").alias("__last"),
+        F.sum("__n").alias("__n"), F.sum("__spent").cast("decimal(38,2)").alias("__spent"),
+        F.sum("__usd").cast("decimal(38,4)").alias("__usd"),
+        F.sum("__done_sum").cast("decimal(38,2)").alias("__done_sum"),
+        F.sum("__done_n").alias("__done_n"), F.max("__largest").alias("__largest"))
+
+
+def customer_copies(customers: DataFrame) -> DataFrame:
+    """Number of customer rows per (id, names, tier, birth date): mergeable
+    by summing ``__copies``."""
+    return customers.groupBy(*COPY_KEYS).agg(F.count(F.lit(1)).alias("__copies"))
+
+
+def merge_customer_copies(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*COPY_KEYS).agg(F.sum("__copies").alias("__copies"))
+
+
+def rollup_from_aggregates(copies: DataFrame, per_id: DataFrame, *,
+                           as_of: dt.date | None = None) -> DataFrame:
+    """The rollup from customer row copies and per-id order aggregates.
+
+    Semantics are those of a left join of every customer row to every order
+    row of its id, grouped by id, names, tier and age: each customer group
+    is joined to its id's aggregates (one row each) and counts and sums are
+    scaled by the number of identical customer rows.
+    """
+    as_of = runs.today_or_clock(as_of)
+    groups = (copies.withColumn("customer_age",
+                                calendar_age(F.col("date_of_birth"), "year", as_of))
+              .groupBy(*ROLLUP_KEYS).agg(F.sum("__copies").alias("__copies")))
+    j = groups.join(per_id.withColumn("__matched", F.lit(True)), "customer_id", "left")
     k = F.col("__copies")
     matched = F.col("__matched").isNotNull()
     return j.select(
@@ -152,11 +182,30 @@ def customer_order_rollup(customers: DataFrame, orders: DataFrame, *,
         .cast("decimal(32,4)").alias("total_spent_usd"),
         F.when(F.col("__done_n") > 0,
                F.col("__done_sum").cast("double") / F.col("__done_n")).alias("average_order_value"),
-        F.col("__largest").alias("largest_order_value"),
+        F.col("__largest").cast("decimal(18,2)").alias("largest_order_value"),
         calendar_age(F.col("__first"), "month", as_of).alias("months_since_first_order"),
     )
 
 
+def customer_order_rollup(customers: DataFrame, orders: DataFrame, *,
+                          as_of: dt.date | None = None,
+                          tiers: Sequence[str] | None = None) -> DataFrame:
+    """Per staged customer group: order dates, count, completed spend (local
+    and USD), mean and largest completed order, tenure months.
+
+    Semantics are those of a left join of every customer row to every order
+    row of its id, grouped by id, names, tier and age: repeated customer rows
+    multiply counts and sums. It is computed without materialising that
+    join: orders are reduced per customer id first (a partial aggregate, so a
+    reseller account with a tenth of all orders is combined map-side), then
+    joined to the customer groups, one row each, and scaled by the number of
+    identical customer rows. ``tiers`` keeps only those tiers (exact match).
+    """
+    if tiers is not None:
+        customers = customers.where(F.col("customer_tier").isin(list(tiers)))
+    return rollup_from_aggregates(customer_copies(customers), order_aggregates(orders), as_of=as_of)
+
+
 def _segment(value, limits, default: str, above: bool = True):
     out = None
     for limit, label in limits:

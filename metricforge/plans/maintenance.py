@@ -85,53 +85,77 @@ def apply_updates(spark: SparkSession, path: str, updates: DataFrame, key: str,
 # Incremental refresh of the customer value mart
 # ---------------------------------------------------------------------------
 
+def merge_state(spark: SparkSession, path: str, delta: DataFrame, key: str, merge_fn,
+                applied: dt.datetime, buckets: int = 16) -> None:
+    """Add ``delta`` into the mergeable state table at ``path`` (folders per
+    hash bucket of ``key``), combining rows with ``merge_fn``.
+
+    Every bucket records the newest load it absorbed (``__applied``); a
+    bucket that already absorbed ``applied`` is skipped, so replaying a run
+    that stopped half-way never counts a load twice.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    delta = delta.withColumn(BUCKET, bucket)
+    stamp = F.lit(applied).cast("timestamp").alias("__applied")
+    if not table_exists(spark, path):
+        (delta.select(*delta.columns, stamp).write.mode("overwrite")
+         .partitionBy(BUCKET).parquet(path))
+        return
+    touched = [r[0] for r in delta.select(BUCKET).distinct().collect()]  # at most `buckets`
+    stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+    marks = stored.groupBy(BUCKET).agg(F.max("__applied").alias("a")).collect()
+    done = {r[BUCKET] for r in marks if r["a"] is not None and r["a"].astimezone(runs.UTC) >= applied}
+    todo = [b for b in touched if b not in done]
+    if not todo:
+        return
+    cols = [c for c in delta.columns if c != BUCKET]
+    parts = (stored.where(F.col(BUCKET).isin(todo)).select(*cols)
+             .unionByName(delta.where(F.col(BUCKET).isin(todo)).select(*cols)))
+    merged = merge_fn(parts)
+    merged = merged.select(*merged.columns, bucket.alias(BUCKET), stamp)
+    ensure_checkpoint_dir(spark)
+    replace_partitions(merged.checkpoint(eager=True), path, [BUCKET])
+
+
 def refresh_customer_value(spark: SparkSession, raw_customers: DataFrame, raw_orders: DataFrame,
-                           mart_path: str, state_path: str, *, until: dt.datetime | None = None,
-                           as_of=runs.AS_OF, now=runs.NOW) -> DataFrame:
-    """Bring the stored mart up to date with rows loaded since the last run.
-
-    Only customers touched by new customer or order rows are re-aggregated,
-    from all of their raw rows (a semi join on the touched ids); the stored
-    rollup columns of every other customer are reused. Ranks depend on all
-    customers, so segments and ranks are recomputed over the merged rollup
-    (a count-based pass, no re-aggregation of orders) and the partitioned
-    mart is replaced. The first run (no stored mart) builds it in full.
+                           root: str, *, until: dt.datetime | None = None,
+                           as_of=runs.AS_OF, now=runs.NOW, buckets: int = 16) -> DataFrame:
+    """Bring the mart stored under ``root`` up to date with rows loaded
+    since the last run, without rescanning earlier loads.
+
+    State kept under ``root``: per-id order aggregates and per-group customer
+    row counts (both mergeable), and the load cutoff. A run aggregates only
+    the new rows, adds them into the touched state buckets, rebuilds the
+    rollup from the customer-sized state, recomputes segments and ranks
+    (ranks depend on every customer) and replaces the partitioned mart.
     """
     from metricforge.plans.customers import (
-        MART_SCHEMA, ROLLUP_SCHEMA, customer_lifetime_value, customer_order_rollup,
-        stage_customers, stage_orders, store_mart,
+        MART_SCHEMA, customer_copies, customer_lifetime_value, merge_customer_copies,
+        merge_order_aggregates, order_aggregates, rollup_from_aggregates, stage_orders, store_mart,
     )
     from metricforge.sources.files import read_stored
 
-    cutoff = read_cutoff(spark, state_path)
-    customers = new_loads(raw_customers, None, until)
-    orders = new_loads(raw_orders, None, until)
-    newest = (customers.select("_loaded_at").union(orders.select("_loaded_at"))
-              .where(F.col("_loaded_at") > F.lit(cutoff)) if cutoff else
-              customers.select("_loaded_at").union(orders.select("_loaded_at")))
-    newest = newest.agg(F.max("_loaded_at")).first()[0]
+    orders_state, copies_state = f"{root}/order_state", f"{root}/customer_state"
+    mart_path, cutoff_path = f"{root}/mart", f"{root}/cutoff"
+    cutoff = read_cutoff(spark, cutoff_path)
+    new_c = new_loads(raw_customers, cutoff, until)
+    new_o = new_loads(raw_orders, cutoff, until)
+    newest = new_c.select("_loaded_at").union(new_o.select("_loaded_at")).agg(F.max("_loaded_at")).first()[0]
     newest = None if newest is None else newest.astimezone(runs.UTC)
-    exists = cutoff is not None and table_exists(spark, mart_path)
-    if exists and newest is None:
-        return read_stored(spark, mart_path, MART_SCHEMA)
-    if not exists:
-        rollup = customer_order_rollup(stage_customers(customers, as_of=as_of, now=now),
-                                       stage_orders(orders, now=now), as_of=as_of)
-    else:
-        fresh_c = customers.where(F.col("_loaded_at") > F.lit(cutoff))
-        fresh_o = orders.where(F.col("_loaded_at") > F.lit(cutoff))
-        touched = (fresh_c.select("customer_id").union(fresh_o.select("customer_id"))
-                   .where(F.col("customer_id").isNotNull()).distinct())
-        changed = customer_order_rollup(
-            stage_customers(customers.join(touched, "customer_id", "left_semi"), as_of=as_of, now=now),
-            stage_orders(orders.join(touched, "customer_id", "left_semi"), now=now), as_of=as_of)
-        kept = (read_stored(spark, mart_path, MART_SCHEMA).select(*ROLLUP_SCHEMA.fieldNames())
-                .join(touched, "customer_id", "left_anti"))
-        rollup = kept.unionByName(changed)
+    if newest is None:
+        if table_exists(spark, mart_path):
+            return read_stored(spark, mart_path, MART_SCHEMA)
+        newest = cutoff or dt.datetime(1970, 1, 1, tzinfo=runs.UTC)
+    merge_state(spark, orders_state, order_aggregates(stage_orders(new_o, now=now)), "customer_id",
+                merge_order_aggregates, newest, buckets)
+    merge_state(spark, copies_state, customer_copies(new_c), "customer_id",
+                merge_customer_copies, newest, buckets)
+    per_id = spark.read.parquet(orders_state).drop(BUCKET, "__applied")
+    copies = spark.read.parquet(copies_state).drop(BUCKET, "__applied")
     ensure_checkpoint_dir(spark)
-    mart = customer_lifetime_value(rollup.checkpoint(eager=True), now=now).checkpoint(eager=True)
-    stored = store_mart(mart, mart_path)
-    record_cutoff(spark, state_path, newest)
+    rollup = rollup_from_aggregates(copies, per_id, as_of=as_of).checkpoint(eager=True)
+    stored = store_mart(customer_lifetime_value(rollup, now=now).checkpoint(eager=True), mart_path)
+    record_cutoff(spark, cutoff_path, newest)
     return stored
 
 

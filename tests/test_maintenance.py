@@ -89,3 +89,46 @@ def test_lookback_refresh_rewrites_only_recent_months(spark):
     out = refresh_daily_totals(spark, source, path, as_of=d(2024, 7, 1), days=90)
     got = rows(out)
     assert got == [("t", d(2024, 1, 5), 1.0, 1), ("t", d(2024, 6, 10), 5.0, 1)]
+
+
+def test_merge_state_replay_is_skipped(spark):
+    from metricforge.plans.customers import merge_customer_copies
+
+    path = fresh_dir() + "/copies"
+    schema = "customer_id string, first_name string, last_name string, customer_tier string, date_of_birth date, __copies long"
+    d = dt.date(1990, 1, 1)
+    first = spark.createDataFrame([("a", "A", "B", "Gold", d, 2)], schema)
+    M.merge_state(spark, path, first, "customer_id", merge_customer_copies, ts(1), buckets=4)
+    delta = spark.createDataFrame([("a", "A", "B", "Gold", d, 1), ("b", "C", "D", None, None, 1)], schema)
+    M.merge_state(spark, path, delta, "customer_id", merge_customer_copies, ts(2), buckets=4)
+    M.merge_state(spark, path, delta, "customer_id", merge_customer_copies, ts(2), buckets=4)
+    got = sorted((r["customer_id"], r["__copies"]) for r in spark.read.parquet(path).collect())
+    assert got == [("a", 3), ("b", 1)]
+
+
+def test_incremental_mart_equals_full_build(spark):
+    from metricforge.plans.customers import customer_lifetime_value, customer_order_rollup, stage_customers, stage_orders
+    from metricforge.sources.schemas import RAW_CUSTOMERS, RAW_ORDERS
+    from decimal import Decimal
+
+    d = dt.date
+    cust = spark.createDataFrame([
+        ("a", "A", "X", None, d(1990, 5, 1), None, "Gold", ts(1)),
+        ("a", "A", "X", None, d(1990, 5, 1), None, "Gold", ts(1)),
+        ("b", "B", "Y", None, None, None, "Silver", ts(1)),
+        ("b", "B", "Y", None, None, None, "Gold", ts(5)),
+        ("c", "C", "Z", None, d(2001, 1, 1), None, None, ts(6))], RAW_CUSTOMERS)
+    orders = spark.createDataFrame([
+        ("o1", "a", d(2024, 1, 1), "completed", Decimal("10.00"), "card", "UK", ts(1)),
+        ("o2", "b", d(2024, 2, 1), "completed", None, "card", "US", ts(2)),
+        ("o3", "a", d(2024, 3, 1), "returned", Decimal("5.00"), "card", "US", ts(5)),
+        ("o4", "b", d(2024, 5, 1), "completed", Decimal("7.00"), "card", "AU", ts(6)),
+        ("o5", "zz", d(2024, 5, 1), "completed", Decimal("1.00"), "card", "US", ts(6))], RAW_ORDERS)
+    root = fresh_dir()
+    now = dt.datetime(2024, 7, 1, 6, tzinfo=UTC)
+    M.refresh_customer_value(spark, cust, orders, root, until=ts(4), as_of=d(2024, 7, 1), now=now, buckets=4)
+    inc = M.refresh_customer_value(spark, cust, orders, root, as_of=d(2024, 7, 1), now=now, buckets=4)
+    full = customer_lifetime_value(customer_order_rollup(
+        stage_customers(cust, as_of=d(2024, 7, 1), now=now), stage_orders(orders, now=now),
+        as_of=d(2024, 7, 1)), now=now)
+    assert rows(inc) == rows(full)
