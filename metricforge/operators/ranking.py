@@ -111,3 +111,34 @@ def rank_and_percent(df: DataFrame, value: str, partition_by: Sequence[str],
              .select(*keys, value, CNT, (F.col("__rank_before") + 1).alias(rank_col),
                      pct.alias(percent_col)))
     return attach_by_key(df, table, [*keys, value], CNT, total_rows=stats.getField("total"))
+
+
+def row_numbers(df: DataFrame, partition_by: Sequence[str], order_by: Sequence, out_col: str,
+                parts: int | None = None) -> DataFrame:
+    """``row_number()`` over ``partition_by`` ordered by ``order_by``
+    without sending a large partition to one task.
+
+    Rows are range-partitioned on (partition, order) keys and frozen with a
+    reliable checkpoint (range bounds are sampled, so the assignment must
+    not change on recomputation). Each range slice is numbered locally and
+    offset by the row counts of earlier slices of the same partition, from a
+    table of at most ``slices x partitions`` rows. Intended for keys that are
+    unique or nearly so; equal keys stay in one slice.
+    """
+    from metricforge.session import ensure_checkpoint_dir
+
+    keys = [F.col(c) if isinstance(c, str) else c for c in [*partition_by, *order_by]]
+    n = parts or shuffle_partitions(df)
+    ensure_checkpoint_dir(df.sparkSession)
+    sliced = (df.repartitionByRange(n, *keys).withColumn("__slice", F.spark_partition_id())
+              .checkpoint(eager=True))
+    sizes = sliced.groupBy("__slice", *partition_by).agg(F.count(F.lit(1)).alias("__n"))
+    w_sizes = (Window.partitionBy(*partition_by).orderBy("__slice")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("__slice", *partition_by,
+                           F.coalesce(F.sum("__n").over(w_sizes), F.lit(0)).alias("__offset"))
+    local = F.row_number().over(Window.partitionBy("__slice", *partition_by).orderBy(*order_by))
+    numbered = sliced.withColumn("__local", local)
+    out = null_safe_join(numbered, offsets, ["__slice", *partition_by], "inner")
+    return (out.withColumn(out_col, (F.col("__offset") + F.col("__local")).cast("long"))
+            .drop("__slice", "__offset", "__local"))
