@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Fixed reference rates to US dollars, one unit of each currency in USD.
+# Fixed exchange rates to US dollars: the USD value of one unit of each currency.
 USD_RATES: Mapping[str, Decimal] = {
     "GBP": Decimal("1.22"),
     "EUR": Decimal("1.08"),
