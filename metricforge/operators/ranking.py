@@ -91,15 +91,48 @@ def rank_within(df: DataFrame, value: str, out_col: str, partition_by: Sequence[
     return attach_by_key(df, pos, keys, CNT)
 
 
+# Distinct (partition, value) pairs up to which ranks are computed on the
+# value-count table with windows and broadcast back to the rows.
+SMALL_COUNT_TABLE = 1_000_000
+
+
+def _ranks_from_small_counts(df: DataFrame, counts: DataFrame, value: str, keys: list[str],
+                             rank_col: str, percent_col: str) -> DataFrame:
+    earlier = (Window.unboundedPreceding, -1)
+    w_rank = Window.partitionBy(*keys).orderBy(F.col(value).desc()).rowsBetween(*earlier)
+    overall = counts.groupBy(value).agg(F.sum(CNT).alias("__vcnt"))
+    w_pct = Window.orderBy(F.col(value).asc()).rowsBetween(*earlier)
+    w_all = Window.partitionBy()
+    overall = overall.select(
+        value, F.coalesce(F.sum("__vcnt").over(w_pct), F.lit(0)).alias("__pct_before"),
+        F.sum("__vcnt").over(w_all).alias("__total"))
+    pct = F.when(F.col("__total") <= 1, F.lit(0.0)).otherwise(
+        F.col("__pct_before").cast("double") / (F.col("__total") - 1).cast("double"))
+    table = (counts.withColumn(rank_col, F.coalesce(F.sum(CNT).over(w_rank), F.lit(0)) + 1)
+             .join(overall, value)
+             .select(*keys, value, F.col(rank_col).cast("long").alias(rank_col), pct.alias(percent_col)))
+    return null_safe_join(df, F.broadcast(table), [*keys, value], "inner")
+
+
 def rank_and_percent(df: DataFrame, value: str, partition_by: Sequence[str],
-                     rank_col: str, percent_col: str, buckets: int | None = None) -> DataFrame:
+                     rank_col: str, percent_col: str, buckets: int | None = None,
+                     small_limit: int = SMALL_COUNT_TABLE) -> DataFrame:
     """Descending ``rank()`` within ``partition_by`` and ascending global
     ``percent_rank()`` (``(rank - 1) / (rows - 1)``, 0 for one row), both by
-    ``value``, attached to the rows with a single join. One aggregate over
-    the value counts yields the bucket cut points and the row total."""
+    ``value``, attached to the rows with a single join.
+
+    The distinct ``(partition, value)`` pairs are counted first. Up to
+    ``small_limit`` pairs (a checked bound), the ranks are windows over that
+    count table and the table is broadcast to the rows: the rows are never
+    shuffled. Beyond it, positions are computed per quantile bucket and
+    joined back with hot values salted; one aggregate over the value counts
+    yields the bucket cut points and the row total.
+    """
     keys = list(partition_by)
-    n_buckets = max(2, buckets or shuffle_partitions(df))
     counts = value_counts(df, value, keys)
+    if small_limit and counts.count() <= small_limit:
+        return _ranks_from_small_counts(df, counts, value, keys, rank_col, percent_col)
+    n_buckets = max(2, buckets or shuffle_partitions(df))
     stats = _bucket_bounds(counts, value, n_buckets)
     within = rows_before(counts, value, keys, True, n_buckets, "__rank_before", stats)
     overall = counts.groupBy(value).agg(F.sum(CNT).alias(CNT))

@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 from metricforge.functions.codes import status_code, tier_code
 from metricforge.functions.dates import as_date, calendar_age, fiscal_quarter
 from metricforge.functions.money import USD_RATES, convert_currency, country_currency
-from metricforge.operators.ranking import rank_and_percent
+from metricforge.operators.ranking import SMALL_COUNT_TABLE, rank_and_percent
 from metricforge.plans import runs
 from metricforge.session import table_path
 from metricforge.sources.catalog import read_source
@@ -215,14 +215,17 @@ def _segment(value, limits, default: str, above: bool = True):
 
 
 def customer_lifetime_value(rollup: DataFrame, *, now: dt.datetime | None = None,
-                            rank_buckets: int | None = None) -> DataFrame:
+                            rank_buckets: int | None = None,
+                            rank_small_limit: int = SMALL_COUNT_TABLE) -> DataFrame:
     """The mart: rollup columns, value/frequency/tenure segments, monthly
     spending rate and its 12- and 24-month projections, fiscal quarters of
     first and latest order, spend rank within tier (highest first, ties
     share a rank) and global percent rank of spend, and the load time.
 
     Ranks are computed from value counts rather than a window over all
-    customers (see :mod:`metricforge.operators.ranking`).
+    customers (see :mod:`metricforge.operators.ranking`); above
+    ``rank_small_limit`` distinct (tier, spend) pairs the bucketed path is
+    used.
     """
     months = F.col("months_since_first_order")
     rate = F.when(months != 0, F.col("total_spent_usd").cast("double") / months)
@@ -239,7 +242,7 @@ def customer_lifetime_value(rollup: DataFrame, *, now: dt.datetime | None = None
         (rate * 24).alias("projected_two_year_value"),
     )
     ranked = rank_and_percent(seg, "total_spent_usd", ["customer_tier"], "tier_rank",
-                              "percentile_rank", rank_buckets)
+                              "percentile_rank", rank_buckets, rank_small_limit)
     return ranked.withColumn("loaded_at", F.lit(runs.now_or_clock(now))).select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in MART_SCHEMA.fields])
 
