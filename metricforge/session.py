@@ -11,7 +11,8 @@ _SHARED_DIR_KEY = "metricforge.shared_dir"
 
 
 def build_session(master: str | None = None, app_name: str = "metricforge",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the settings the jobs assume.
 
     UTC session time zone (all dates are UTC dates of instants), adaptive
@@ -30,6 +31,8 @@ def build_session(master: str | None = None, app_name: str = "metricforge",
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
