@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 from metricforge.functions.codes import status_code, tier_code
-from metricforge.functions.dates import as_date, calendar_age, fiscal_quarter
+from metricforge.functions.dates import calendar_age, fiscal_quarter
 from metricforge.functions.money import USD_RATES, convert_currency, country_currency
 from metricforge.operators.ranking import SMALL_COUNT_TABLE, rank_and_percent
 from metricforge.plans import runs

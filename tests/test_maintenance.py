@@ -3,8 +3,6 @@
 import datetime as dt
 import tempfile
 
-from pyspark.sql import functions as F
-
 from metricforge.operators.upsert import upsert_table
 from metricforge.plans import maintenance as M
 from metricforge.plans.monitoring import daily_team_totals, refresh_daily_totals, store_daily_totals

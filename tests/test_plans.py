@@ -3,9 +3,9 @@ orders reduced before the customer join."""
 
 import datetime as dt
 
-from metricforge.plans import customers, engineering, qc
+from metricforge.plans import customers, engineering
 from metricforge.plans.qc import Check, daily_values, validate_checks
-from metricforge.sources.catalog import Catalog, read_source
+from metricforge.sources.catalog import Catalog
 
 
 def plan(df) -> str:
