@@ -17,6 +17,7 @@ import metricforge.plans as plans
 
 
 def find_job(name: str):
+    """The ``<name>_job`` function of the plans package."""
     for info in pkgutil.iter_modules(plans.__path__):
         module = importlib.import_module(f"metricforge.plans.{info.name}")
         fn = getattr(module, f"{name}_job", None)
@@ -26,6 +27,7 @@ def find_job(name: str):
 
 
 def main(argv=None) -> None:
+    """Parse arguments, run the job and write or count its result."""
     parser = argparse.ArgumentParser(prog="metricforge", description=__doc__.splitlines()[0])
     parser.add_argument("job")
     parser.add_argument("source_dir")

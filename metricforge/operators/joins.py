@@ -31,6 +31,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 
 def shuffle_partitions(df: DataFrame) -> int:
+    """The session's shuffle partition count."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

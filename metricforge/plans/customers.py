@@ -152,6 +152,7 @@ def customer_copies(customers: DataFrame) -> DataFrame:
 
 
 def merge_customer_copies(parts: DataFrame) -> DataFrame:
+    """Combine customer row counts of the same group by summing them."""
     return parts.groupBy(*COPY_KEYS).agg(F.sum("__copies").alias("__copies"))
 
 
@@ -252,6 +253,7 @@ def customer_lifetime_value(rollup: DataFrame, *, now: dt.datetime | None = None
 # ---------------------------------------------------------------------------
 
 def staged_inputs(spark: SparkSession, source_dir: str, *, as_of=runs.AS_OF, now=runs.NOW):
+    """Staged customers and orders of a source folder for one run."""
     customers = stage_customers(read_source(spark, "raw_customers", source_dir), as_of=as_of, now=now)
     orders = stage_orders(read_source(spark, "raw_orders", source_dir), now=now)
     return customers, orders
@@ -271,6 +273,7 @@ def stage_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_rollup(spark: SparkSession, source_dir: str, *, tiers=None,
                  as_of=runs.AS_OF, now=runs.NOW) -> DataFrame:
+    """The per-customer order rollup of a source folder (lazy)."""
     customers, orders = staged_inputs(spark, source_dir, as_of=as_of, now=now)
     return customer_order_rollup(customers, orders, as_of=as_of, tiers=tiers)
 
@@ -298,6 +301,7 @@ def build_mart(spark: SparkSession, source_dir: str, *, as_of=runs.AS_OF,
 
 
 def store_mart(mart: DataFrame, path: str) -> DataFrame:
+    """Replace the stored mart (partitioned, clustered) and return it as stored."""
     write_partitioned(mart, path, "first_order_fiscal_quarter", ["customer_tier"], ["customer_id"])
     return read_stored(mart.sparkSession, path, MART_SCHEMA)
 

@@ -34,6 +34,7 @@ def resolved_incidents(incidents: DataFrame) -> DataFrame:
 
 
 def weekly_restores(incidents: DataFrame) -> DataFrame:
+    """Resolved incidents per service and opening week, with mean restore hours."""
     return (resolved_incidents(incidents).groupBy("service", "week_start")
             .agg(F.count(F.lit(1)).alias("incidents"), F.avg("restore_hours").alias("mttr_hours")))
 
@@ -75,17 +76,21 @@ def lead_time_quantiles(deployments: DataFrame, quantiles=LEAD_QUANTILES,
 
 
 def delivery_performance_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly deployments, median lead time and failed share per service."""
     return weekly_deployments(read_source(spark, "deployments", source_dir))
 
 
 def incident_mttr_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly mean time to restore per service with the rising flag."""
     return incident_mttr_trend(read_source(spark, "incidents", source_dir))
 
 
 def dora_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly delivery metrics per service: frequency, lead time, failure rate, restore time."""
     return dora_metrics(read_source(spark, "deployments", source_dir),
                         read_source(spark, "incidents", source_dir))
 
 
 def approx_lead_time_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate lead-time quantiles (median, p90, p99) per service."""
     return lead_time_quantiles(read_source(spark, "deployments", source_dir))

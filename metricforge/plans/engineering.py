@@ -237,52 +237,64 @@ def _git(spark: SparkSession, source_dir: str):
 
 
 def file_complexity_scores_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Complexity score of every file change."""
     return file_complexity_scores(read_source(spark, "file_changes", source_dir))
 
 
 def developer_productivity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly commits, velocity, merged pull requests and impact per developer."""
     return developer_productivity(*_git(spark, source_dir))
 
 
 def code_health_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly churn, complexity and technical-debt share per top-level folder."""
     commits, changes, _ = _git(spark, source_dir)
     return code_health(commits, changes)
 
 
 def velocity_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Developer-weeks whose velocity is below the alert threshold."""
     return velocity_alerts(developer_productivity(*_git(spark, source_dir)))
 
 
 def churn_spikes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Folders whose changed lines on the latest day are a z-score spike."""
     commits, changes, _ = _git(spark, source_dir)
     return churn_spikes(commits, changes, as_of=runs.METRICS_AS_OF)
 
 
 def review_bottlenecks_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pull requests whose merge time or open age exceeds the review SLA."""
     return review_bottlenecks(read_source(spark, "pull_requests", source_dir), now=runs.NOW)
 
 
 def engineering_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Developer productivity of active roster members with their team."""
     return engineering_metrics(developer_productivity(*_git(spark, source_dir)),
                                read_source(spark, "team_members", source_dir))
 
 
 def team_performance_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean velocity and complexity per team."""
     return team_performance(engineering_metrics_job(spark, source_dir))
 
 
 def review_cycle_by_team_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly merged pull requests and review times per team."""
     return review_cycle_by_team(read_source(spark, "pull_requests", source_dir),
                                 read_source(spark, "team_members", source_dir))
 
 
 def developer_cohort_activity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly developer cohorts and their retention."""
     return developer_cohorts(read_source(spark, "git_commits", source_dir))
 
 
 def approx_weekly_active_developers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact weekly commits and approximate distinct active authors."""
     return weekly_active_developers(read_source(spark, "git_commits", source_dir))
 
 
 def hash_developer_emails_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The roster with developer emails replaced by their hash."""
     return hash_developer_emails(read_source(spark, "team_members", source_dir))

@@ -40,6 +40,7 @@ def read_cutoff(spark: SparkSession, state_path: str) -> dt.datetime | None:
 
 def record_cutoff(spark: SparkSession, state_path: str, loaded_until: dt.datetime,
                   run_at: dt.datetime | None = None) -> None:
+    """Append the newest merged load time to the state table at ``state_path``."""
     rows = [(loaded_until, runs.now_or_clock(run_at))]
     spark.createDataFrame(rows, CUTOFF_SCHEMA).write.mode("append").parquet(state_path)
 
@@ -231,6 +232,7 @@ def roster_snapshot_history_job(spark: SparkSession, source_dir: str) -> DataFra
 # ---------------------------------------------------------------------------
 
 def retention_cutoff(as_of, days: int) -> dt.datetime:
+    """The first instant inside a retention period of ``days`` ending at ``as_of``."""
     ts = as_of if isinstance(as_of, dt.datetime) else dt.datetime.combine(
         as_of, dt.time(), tzinfo=runs.UTC)
     return ts - dt.timedelta(days=days)

@@ -71,16 +71,19 @@ def recompute_lookback(stored: DataFrame, source: DataFrame, metric_fn, *, as_of
 
 
 def metric_anomalies_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build-time anomalies of the latest day per team and service."""
     return detect_anomalies(read_source(spark, "daily_metrics", source_dir), "build_minutes",
                             GROUPS, 28, 3.0, "metric_date", runs.METRICS_AS_OF)
 
 
 def metric_anomalies_global_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failed-build anomalies of the latest day against one global baseline."""
     return detect_anomalies(read_source(spark, "daily_metrics", source_dir), "failed_builds",
                             (), 28, 3.0, "metric_date", runs.METRICS_AS_OF)
 
 
 def metric_zscores_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every build-time row of the latest day with its z-score and flag."""
     return metric_zscores(read_source(spark, "daily_metrics", source_dir), as_of=runs.METRICS_AS_OF)
 
 
@@ -100,6 +103,7 @@ def anomaly_backfill_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rolling_metric_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily team build minutes with trailing seven-day statistics."""
     return rolling_metric_trend(read_source(spark, "daily_metrics", source_dir))
 
 

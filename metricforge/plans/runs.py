@@ -25,8 +25,10 @@ BACKFILL_LAST = dt.date(2024, 6, 30)
 
 
 def now_or_clock(now: dt.datetime | None) -> dt.datetime:
+    """The given run time, or the current UTC time."""
     return now if now is not None else dt.datetime.now(tz=UTC)
 
 
 def today_or_clock(as_of: dt.date | None) -> dt.date:
+    """The given business date, or today's UTC date."""
     return as_of if as_of is not None else dt.datetime.now(tz=UTC).date()

@@ -49,6 +49,7 @@ def payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def completed(staged_orders: DataFrame) -> DataFrame:
+    """Staged orders whose status is exactly ``completed``."""
     return staged_orders.where(F.col("status") == "completed")
 
 
@@ -84,11 +85,13 @@ def spend_quantiles(rollup: DataFrame, quantiles=SPEND_QUANTILES,
 
 
 def payment_currency_conversion_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every payment with its amount converted to US dollars."""
     p = payments_usd(read_source(spark, "raw_payments", source_dir))
     return p.select("payment_id", "order_id", "currency", "amount", "amount_usd")
 
 
 def payment_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's USD value against its net successful payments and refunds."""
     return payment_reconciliation(read_source(spark, "raw_orders", source_dir),
                                   read_source(spark, "raw_payments", source_dir))
 
@@ -98,18 +101,22 @@ def _staged(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fiscal_quarter_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed USD revenue per fiscal quarter and country."""
     return fiscal_quarter_revenue(_staged(spark, source_dir))
 
 
 def rolling_revenue_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily completed USD revenue per country with trailing 28-day statistics."""
     return rolling_revenue_trend(_staged(spark, source_dir))
 
 
 def customer_cohort_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly customer cohorts by first order month and their retention."""
     return customer_cohorts(read_source(spark, "raw_orders", source_dir))
 
 
 def spend_quantiles_approx_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quantiles of customer USD spend per tier."""
     return spend_quantiles(build_rollup(spark, source_dir))
 
 
@@ -119,4 +126,5 @@ FILTER_VALUES = ("completed", "UK", None)
 
 
 def dynamic_equality_filter_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders matching the configured column-value pairs."""
     return filter_equals(read_source(spark, "raw_orders", source_dir), FILTER_COLUMNS, FILTER_VALUES)

@@ -79,10 +79,12 @@ QC_TESTS = (
 
 
 def mart_tests(mart: DataFrame) -> DataFrame:
+    """The declared tests of the customer value mart."""
     return run_tests({"customer_value_mart": mart}, MART_TESTS)
 
 
 def qc_tests(qc: DataFrame) -> DataFrame:
+    """The declared tests of the QC result table."""
     return run_tests({"statistical_qc": qc}, QC_TESTS)
 
 
@@ -208,6 +210,7 @@ def source_freshness(tables: dict[str, DataFrame], limits=FRESHNESS_LIMITS, *,
 
 
 def source_freshness_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freshness of the git sources against their warn and error limits."""
     tables = {name: read_source(spark, name, source_dir) for name, _, _ in FRESHNESS_LIMITS}
     return source_freshness(tables, now=runs.NOW)
 

@@ -45,6 +45,7 @@ class Catalog:
         self._derived = {table_name(k): v for k, v in (derived or {}).items()}
 
     def register(self, name: str, builder) -> None:
+        """Add a derived table, built from the catalog on first use."""
         self._derived[table_name(name)] = builder
 
     def __contains__(self, name: str) -> bool:
