@@ -20,6 +20,7 @@ from metricforge.functions.engineering import complexity_score, top_directory
 from metricforge.functions.privacy import hash_email
 from metricforge.operators.anomalies import detect_anomalies
 from metricforge.operators.cohorts import cohort_activity
+from metricforge.operators.joins import attach_by_key
 from metricforge.operators.latest import latest_per_key
 from metricforge.plans import runs
 from metricforge.sources.catalog import read_source
@@ -166,10 +167,17 @@ def review_bottlenecks(prs: DataFrame, *, sla_hours: float = REVIEW_SLA_HOURS,
 def membership_at(rows: DataFrame, roster: DataFrame, day) -> DataFrame:
     """Attach to each row the roster row of its ``developer_id`` with the
     latest ``start_date`` on or before ``day`` (a column); rows without one
-    are dropped. Adds ``team_id``, ``team_name``, ``is_active``."""
-    keys = [c for c in rows.columns]
-    r = roster.select("developer_id", "start_date", "team_id", "team_name", "is_active")
-    cand = rows.join(r, "developer_id").where(F.col("start_date") <= day)
+    are dropped. Adds ``team_id``, ``team_name``, ``is_active``.
+
+    Candidate memberships are joined with :func:`attach_by_key`, so a
+    developer (or automation account) with a large share of the rows is
+    spread over salted sub-keys instead of one task.
+    """
+    keys = list(rows.columns)
+    per_dev = rows.groupBy("developer_id").agg(F.count(F.lit(1)).alias("__rows"))
+    r = (roster.select("developer_id", "start_date", "team_id", "team_name", "is_active")
+         .join(per_dev, "developer_id"))
+    cand = attach_by_key(rows, r, ["developer_id"], "__rows").where(F.col("start_date") <= day)
     best = cand.groupBy(*keys).agg(F.max(F.struct("start_date", "team_id", "team_name",
                                                   "is_active")).alias("__m"))
     return best.select(*keys, "__m.team_id", "__m.team_name", "__m.is_active")
