@@ -19,9 +19,20 @@ def table_name(name: str) -> str:
     return name.strip().split(".")[-1].strip().lower()
 
 
+UTC_ZONES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00"}
+
+
+def use_utc(spark: SparkSession) -> None:
+    """Dates of instants (days, weeks, months) are UTC dates in every job,
+    so the session time zone is pinned to UTC when a source is read."""
+    if spark.conf.get("spark.sql.session.timeZone") not in UTC_ZONES:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_source(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Scan a source table with its declared schema (inferred for tables
     without one)."""
+    use_utc(spark)
     key = table_name(name)
     reader = spark.read
     schema = SOURCE_SCHEMAS.get(key)
