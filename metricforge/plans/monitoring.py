@@ -88,18 +88,23 @@ def metric_zscores_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def anomaly_backfill_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Backfill June into a table partitioned by day (a rerun of a day
-    replaces only that day) and return the stored rows of the range."""
+    """Backfill June: every scored row is stored in one partition per day
+    (so a rerun of a day replaces that whole day, even when it no longer has
+    anomalies) and the stored anomalies of the range are returned."""
     from metricforge.session import table_path
     from metricforge.sources.files import replace_partitions
 
-    out = anomaly_backfill(read_source(spark, "daily_metrics", source_dir),
-                           runs.BACKFILL_FIRST, runs.BACKFILL_LAST)
-    path = table_path(spark, "build_minute_anomalies", source_dir)
-    replace_partitions(out, path, ["metric_date"])
-    stored = spark.read.parquet(path).select(*out.columns)
+    metrics = read_source(spark, "daily_metrics", source_dir)
+    scored = backfill_scores(metrics, "build_minutes", GROUPS, "metric_date",
+                             runs.BACKFILL_FIRST, runs.BACKFILL_LAST)
+    cols = [*GROUPS, "metric_date", "build_minutes", "mean_val", "stddev_val", "z_score"]
+    flagged = flag_anomalies(scored.select(*cols), "build_minutes", 3.0, only_anomalies=False)
+    path = table_path(spark, "build_minute_scores", source_dir)
+    replace_partitions(flagged, path, ["metric_date"])
+    stored = spark.read.parquet(path).select(*flagged.columns)
     return stored.where(F.col("metric_date").between(F.lit(runs.BACKFILL_FIRST),
-                                                     F.lit(runs.BACKFILL_LAST)))
+                                                     F.lit(runs.BACKFILL_LAST))
+                        & F.col("is_anomaly"))
 
 
 def rolling_metric_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
