@@ -147,7 +147,7 @@ def rank_and_percent(df: DataFrame, value: str, partition_by: Sequence[str],
 
 
 def row_numbers(df: DataFrame, partition_by: Sequence[str], order_by: Sequence, out_col: str,
-                parts: int | None = None) -> DataFrame:
+                parts: int | None = None, small_limit: int = SMALL_COUNT_TABLE) -> DataFrame:
     """``row_number()`` over ``partition_by`` ordered by ``order_by``
     without sending a large partition to one task.
 
@@ -156,10 +156,15 @@ def row_numbers(df: DataFrame, partition_by: Sequence[str], order_by: Sequence,
     not change on recomputation). Each range slice is numbered locally and
     offset by the row counts of earlier slices of the same partition, from a
     table of at most ``slices x partitions`` rows. Intended for keys that are
-    unique or nearly so; equal keys stay in one slice.
+    unique or nearly so; equal keys stay in one slice. Inputs of at most
+    ``small_limit`` rows (counted first) are numbered with a plain window.
     """
     from metricforge.session import ensure_checkpoint_dir
 
+    if small_limit and df.count() <= small_limit:
+        return df.withColumn(out_col, F.row_number().over(
+            Window.partitionBy(*partition_by).orderBy(*order_by)).cast("long"))
+
     keys = [F.col(c) if isinstance(c, str) else c for c in [*partition_by, *order_by]]
     n = parts or shuffle_partitions(df)
     ensure_checkpoint_dir(df.sparkSession)

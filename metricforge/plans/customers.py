@@ -335,3 +335,18 @@ def customer_latest_records_job(spark: SparkSession, source_dir: str) -> DataFra
     return latest_per_key(read_source(spark, "raw_customers", source_dir), "customer_id", "_loaded_at")
 
 
+
+
+def segment_summary(mart: DataFrame) -> DataFrame:
+    """Customers, USD spend, mean monthly rate and projected annual value
+    per tier and value/frequency/tenure segment combination."""
+    return mart.groupBy("customer_tier", "value_segment", "frequency_segment", "tenure_segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("total_spent_usd").cast("decimal(38,4)").alias("total_spent_usd"),
+        F.avg("monthly_spending_rate").alias("avg_monthly_spending_rate"),
+        F.sum("projected_annual_value").alias("projected_annual_value"))
+
+
+def customer_segment_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Segment summary of the customer value mart built from the sources."""
+    return segment_summary(build_mart(spark, source_dir))

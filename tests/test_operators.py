@@ -84,6 +84,6 @@ def test_row_numbers_match_window(spark):
     rows = [(p, f"k{i:03d}" if i % 5 else None, i) for p in ("x", "y") for i in range(60)]
     df = spark.createDataFrame(rows, "p string, k string, i int")
     order = [F.col("k").asc_nulls_first(), F.col("i").asc()]
-    got = row_numbers(df, ["p"], order, "rn", parts=5)
+    got = row_numbers(df, ["p"], order, "rn", parts=5, small_limit=0)
     want = df.withColumn("rn", F.row_number().over(Window.partitionBy("p").orderBy(*order)))
     assert sorted_rows(got.select("p", "k", "i", "rn")) == sorted_rows(want.select("p", "k", "i", "rn"))
