@@ -62,6 +62,20 @@ class Catalog:
     def __contains__(self, name: str) -> bool:
         return table_name(name) in self._derived or table_name(name) in SOURCE_SCHEMAS
 
+    def is_derived(self, name: str) -> bool:
+        """Whether the table is built from a plan here (not given stored)."""
+        return callable(self._derived.get(table_name(name)))
+
+    def freeze(self, name: str) -> DataFrame:
+        """Compute a derived table once (reliable checkpoint) so later scans
+        read it instead of recomputing it."""
+        from metricforge.session import ensure_checkpoint_dir
+
+        key = table_name(name)
+        ensure_checkpoint_dir(self.spark)
+        self._frames[key] = self[key].checkpoint(eager=True)
+        return self._frames[key]
+
     def __getitem__(self, name: str) -> DataFrame:
         key = table_name(name)
         if key not in self._frames:
