@@ -49,11 +49,22 @@ class Catalog:
     """
 
     def __init__(self, spark: SparkSession, location: str,
-                 derived: Mapping[str, object] | None = None) -> None:
+                 derived: Mapping[str, object] | None = None,
+                 schemas: Mapping[str, object] | None = None) -> None:
         self.spark = spark
         self.location = location
         self._frames: dict[str, DataFrame] = {}
         self._derived = {table_name(k): v for k, v in (derived or {}).items()}
+        self._schemas = {table_name(k): v for k, v in (schemas or {}).items()}
+
+    def probe(self, name: str) -> DataFrame:
+        """A frame to analyse expressions against without computing anything:
+        an empty frame of the declared schema for a derived table not built
+        yet, else the (lazy) table itself."""
+        key = table_name(name)
+        if key in self._schemas and key not in self._frames:
+            return self.spark.createDataFrame([], self._schemas[key])
+        return self[key]
 
     def register(self, name: str, builder) -> None:
         """Add a derived table, built from the catalog on first use."""
