@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 from metricforge.operators.joins import attach_by_key, null_safe_join, shuffle_partitions
 
 CNT = "__cnt"
+# Most quantile buckets used: each distinct value is compared with every cut
+# point, so the count stays small even when shuffle partitions are many.
+MAX_BUCKETS = 1024
 
 
 def value_counts(df: DataFrame, value: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -60,7 +63,7 @@ def rows_before(counts: DataFrame, value: str, partition_by: Sequence[str] = (),
     ``stats`` (from :func:`_bucket_bounds`) may be shared between calls
     over the same values."""
     keys = list(partition_by)
-    n_buckets = max(2, buckets or shuffle_partitions(counts))
+    n_buckets = min(MAX_BUCKETS, max(2, buckets or shuffle_partitions(counts)))
     stats = stats if stats is not None else _bucket_bounds(counts, value, n_buckets)
     vc = _with_bucket(counts, value, stats)
     bucket_order = F.col("__bucket").desc() if descending else F.col("__bucket").asc()
@@ -132,7 +135,7 @@ def rank_and_percent(df: DataFrame, value: str, partition_by: Sequence[str],
     counts = value_counts(df, value, keys)
     if small_limit and counts.count() <= small_limit:
         return _ranks_from_small_counts(df, counts, value, keys, rank_col, percent_col)
-    n_buckets = max(2, buckets or shuffle_partitions(df))
+    n_buckets = min(MAX_BUCKETS, max(2, buckets or shuffle_partitions(df)))
     stats = _bucket_bounds(counts, value, n_buckets)
     within = rows_before(counts, value, keys, True, n_buckets, "__rank_before", stats)
     overall = counts.groupBy(value).agg(F.sum(CNT).alias(CNT))
