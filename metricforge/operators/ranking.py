@@ -159,11 +159,14 @@ def row_numbers(df: DataFrame, partition_by: Sequence[str], order_by: Sequence,
     not change on recomputation). Each range slice is numbered locally and
     offset by the row counts of earlier slices of the same partition, from a
     table of at most ``slices x partitions`` rows. Intended for keys that are
-    unique or nearly so; equal keys stay in one slice. Inputs of at most
-    ``small_limit`` rows (counted first) are numbered with a plain window.
+    unique or nearly so; equal keys stay in one slice. The input is
+    checkpointed first; inputs of at most ``small_limit`` rows (a checked
+    bound) are numbered with a plain window.
     """
     from metricforge.session import ensure_checkpoint_dir
 
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)  # computed once; the count and the numbering read it
     if small_limit and df.count() <= small_limit:
         return df.withColumn(out_col, F.row_number().over(
             Window.partitionBy(*partition_by).orderBy(*order_by)).cast("long"))
