@@ -34,3 +34,27 @@ def test_qc_date_window_reaches_parquet(spark, sf001):
     df = daily_values(cat, [check], kinds, {1: (dt.date(2024, 5, 31), dt.date(2024, 6, 30))})
     text = plan(df)
     assert "PushedFilters" in text and "order_date" in text.split("PushedFilters")[1][:400]
+
+
+def test_qc_scan_reads_only_needed_columns(spark, sf001):
+    cat = Catalog(spark, sf001)
+    check = Check("o", "r", "RAW_ORDERS", "order_date", "amount", ("country", None, None),
+                  "status = 'completed'", 30, 3, 2, -3, -2, 1, "Y")
+    kinds = validate_checks(cat, [check])
+    text = plan(daily_values(cat, [check], kinds, {1: (dt.date(2024, 5, 31), dt.date(2024, 6, 30))}))
+    schema = text.split("ReadSchema:")[1].split("\n")[0]
+    assert "payment_method" not in schema and "_loaded_at" not in schema
+    assert "amount" in schema and "country" in schema
+
+
+def test_small_rank_path_broadcasts_counts(spark, sf001):
+    from metricforge.sources.files import read_stored
+    from metricforge.plans.customers import ROLLUP_SCHEMA, customer_lifetime_value
+    import tempfile
+
+    path = tempfile.mkdtemp(prefix="mf-plan-") + "/rollup"
+    customers.build_rollup(spark, sf001).write.parquet(path)
+    mart = customer_lifetime_value(read_stored(spark, path, ROLLUP_SCHEMA))
+    mart.write.format("noop").mode("overwrite").save()
+    text = mart._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in text
