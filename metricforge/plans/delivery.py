@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from metricforge.functions.dates import hours_between, week_start
 from metricforge.operators.latest import latest_per_key
-from metricforge.operators.quantiles import group_quantiles
+from metricforge.operators.joins import null_safe_join
+from metricforge.operators.quantiles import exact_median, group_quantiles
 from metricforge.sources.catalog import read_source
 
 LEAD_QUANTILES = (0.5, 0.9, 0.99)
@@ -19,10 +20,13 @@ def weekly_deployments(deployments: DataFrame, failed_col: str = "failed_share")
     with a known outcome."""
     lead = hours_between(F.col("committed_at"), F.col("deployed_at"))
     failed = F.col("failed")
-    return (deployments.groupBy("service", week_start(F.col("deployed_at")).alias("week_start"))
-            .agg(F.count(F.lit(1)).alias("deployments"),
-                 F.median(lead).alias("median_lead_hours"),
-                 (F.count_if(failed) / F.count(failed)).alias(failed_col)))
+    weekly = deployments.withColumn("week_start", week_start(F.col("deployed_at")))
+    counts = (weekly.groupBy("service", "week_start")
+              .agg(F.count(F.lit(1)).alias("deployments"),
+                   (F.count_if(failed) / F.count(failed)).alias(failed_col)))
+    medians = exact_median(weekly, ["service", "week_start"], lead, "median_lead_hours")
+    return (null_safe_join(counts, medians, ["service", "week_start"], "left")
+            .select("service", "week_start", "deployments", "median_lead_hours", failed_col))
 
 
 def resolved_incidents(incidents: DataFrame) -> DataFrame:

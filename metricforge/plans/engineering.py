@@ -20,7 +20,8 @@ from metricforge.functions.engineering import complexity_score, top_directory
 from metricforge.functions.privacy import hash_email
 from metricforge.operators.anomalies import detect_anomalies
 from metricforge.operators.cohorts import cohort_activity
-from metricforge.operators.joins import attach_by_key
+from metricforge.operators.joins import attach_by_key, null_safe_join
+from metricforge.operators.quantiles import exact_median
 from metricforge.operators.latest import latest_per_key
 from metricforge.plans import runs
 from metricforge.sources.catalog import read_source
@@ -205,9 +206,11 @@ def review_cycle_by_team(prs: DataFrame, roster: DataFrame) -> DataFrame:
         "review_cycle_time").where(F.col("merged_at").isNotNull())
     m = membership_at(merged, roster, F.to_date(F.col("merged_at")))
     t = F.when(F.col("review_cycle_time") >= 0, F.col("review_cycle_time"))
-    return (m.groupBy("team_id", week_start(F.col("merged_at")).alias("week_start"))
-            .agg(F.count(F.lit(1)).alias("merged_prs"), F.avg(t).alias("mean_review_hours"),
-                 F.median(t).alias("median_review_hours")))
+    weekly = m.withColumn("week_start", week_start(F.col("merged_at")))
+    counts = (weekly.groupBy("team_id", "week_start")
+              .agg(F.count(F.lit(1)).alias("merged_prs"), F.avg(t).alias("mean_review_hours")))
+    medians = exact_median(weekly, ["team_id", "week_start"], t, "median_review_hours")
+    return null_safe_join(counts, medians, ["team_id", "week_start"], "left")
 
 
 def developer_cohorts(commits: DataFrame) -> DataFrame:
