@@ -93,7 +93,7 @@ def shard_documents(docs: DataFrame, shards: int, dimensions: Mapping[str, Colum
         low = F.struct(*[d.alias(f"d{i}") for i, d in enumerate(digits)]) < F.struct(*[F.col(f"cut{i}").alias(f"d{i}") for i in range(3)])
         half = F.floor(F.col("leaves") / 2).cast("int")
         rows = (on_axis.join(F.broadcast(cuts), "node", "left")
-                .withColumn("low", F.coalesce(low, F.lit(True)))
+                .withColumn("low", F.col("cut0").isNull() | low)
                 .withColumn("half", F.when(F.col("leaves") > 1, half).otherwise(F.col("leaves")))
                 .withColumn("node", F.when(F.col("low"), F.col("node")).otherwise(F.col("node") + F.col("half")))
                 .withColumn("leaves", F.when(F.col("low"), F.col("half")).otherwise(F.col("leaves") - F.col("half")))

@@ -9,6 +9,7 @@ and commits both, so a lost executor leaves no half-written file behind.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from collections.abc import Iterator
@@ -29,7 +30,7 @@ from metricforge.session import ensure_checkpoint_dir, shared_dir
 BLOCK_IDS = 1 << 18
 #: Words whose ids a worker keeps (the first it meets, so the frequent ones),
 #: and the longest of them in bytes.
-KEPT_WORDS, KEPT_BYTES = 500_000, 32
+KEPT_WORDS, KEPT_BYTES = 1_000_000, 32
 
 BLOCKS = ("part int, first long, doc_id array<long>, n_tokens array<long>, offsets array<long>, data binary")
 
@@ -42,8 +43,32 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         from tokenizers import Tokenizer
 
-        self.encode_words = Tokenizer.from_str(model).encode_batch_fast
+        self.encode = Tokenizer.from_str(model).encode_batch_fast
         self.known: dict[bytes, bytes] = {}
+        parts = json.loads(model)["model"]
+        vocabulary, suffix = parts.get("vocab", {}), parts.get("end_of_word_suffix")
+        self.ends = np.zeros(max([0, *vocabulary.values()]) + 1 if suffix else 0, bool)
+        if suffix:
+            self.ends[[i for w, i in vocabulary.items() if w.endswith(suffix)]] = True
+
+    def _ids(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of each word. Letters end in one id that marks an end, and so does
+        a full stop or comma after them; such words are encoded as one text, which
+        is faster."""
+        texts = {w: w.decode("utf-8", "replace") for w in words}
+        out, marks = {}, {w: 1 if t.isalpha() else 2 for w, t in texts.items()
+                          if t.isalpha() or t[-1] in ".," and t[:-1].isalpha()} if len(self.ends) else {}
+        letters = list(marks)
+        if letters:
+            ids = np.array(self.encode([" ".join(texts[w] for w in letters)], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(self.ends[np.minimum(ids, len(self.ends) - 1)]) + 1
+            upto = np.cumsum(list(marks.values()))
+            if len(ends) == upto[-1]:
+                data, ends = ids.tobytes(), (4 * ends[upto - 1]).tolist()
+                out = {w: data[a:b] for w, a, b in zip(letters, [0, *ends], ends)}
+        rest = [w for w in words if w not in out]
+        found = self.encode([texts[w] for w in rest], add_special_tokens=False)
+        return out | {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(rest, found)}
 
     def __call__(self, text: bytes | None) -> np.ndarray:
         words = (text or b"").split()
@@ -51,9 +76,7 @@ class WordTokenizer:
             return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
         except KeyError:
             pass
-        new = [w for w in set(words) if w not in self.known]
-        found = self.encode_words([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        ids = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, found)}
+        ids = self._ids([w for w in set(words) if w not in self.known])
         out = b"".join([ids[w] if w in ids else self.known[w] for w in words])
         if len(self.known) < KEPT_WORDS:
             self.known.update((w, i) for w, i in ids.items() if len(w) <= KEPT_BYTES)
@@ -98,8 +121,8 @@ def count_ids(tokens: DataFrame) -> np.ndarray:
 def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int, text: str = "text", key: str = "doc_id") -> str:
     """Writes the token ids of ``docs`` under ``path`` and returns it.
 
-    ``tokenizer`` is the content of a tokenizer's JSON file, one that drops
-    white space. Documents stand in ascending order of ``key``, nulls first;
+    ``tokenizer`` is the content of a tokenizer's JSON file, one that
+    drops white space. Documents stand in ascending order of ``key``, nulls first;
     of equal ids, in the order of a hash of their texts. A null text has only its
     end id. An empty table gives files without blocks.
     """
