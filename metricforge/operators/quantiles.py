@@ -31,32 +31,22 @@ def group_quantiles(df: DataFrame, groups: Sequence[str], value: Column,
                     F.col("__z.v").cast("double").alias(value_col)))
 
 
-def exact_median(df: DataFrame, groups: Sequence[str], value: Column, out_col: str,
-                 small_limit: int | None = None) -> DataFrame:
+def exact_median(df: DataFrame, groups: Sequence[str], value: Column, out_col: str) -> DataFrame:
     """Exact median of ``value`` per group (the mean of the two middle
     values for an even count; groups without values are absent).
 
     Computed from value counts and positions rather than by gathering a
     group's values: for each distinct value, the rows before it in its
     group; the middle positions ``(n - 1) div 2`` and ``n div 2`` pick the
-    values. Up to ``small_limit`` distinct (group, value) pairs (counted
-    first) positions come from a window over that bounded table, beyond it
-    from the bucketed distributed path.
+    values.
     """
-    from pyspark.sql import Window
-
     from metricforge.operators.joins import null_safe_join
-    from metricforge.operators.ranking import CNT, SMALL_COUNT_TABLE, rows_before, value_counts
+    from metricforge.operators.ranking import CNT, rows_before, value_counts
 
     keys = list(groups)
-    limit = SMALL_COUNT_TABLE if small_limit is None else small_limit
     base = df.select(*keys, value.alias("__v"))
     counts = value_counts(base, "__v", keys)
-    if limit and counts.count() <= limit:
-        w = Window.partitionBy(*keys).orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
-        pos = counts.withColumn("__before", F.coalesce(F.sum(CNT).over(w), F.lit(0)))
-    else:
-        pos = rows_before(counts, "__v", keys, False, None, "__before")
+    pos = rows_before(counts, "__v", keys, False, None, "__before")
     totals = counts.groupBy(*keys).agg(F.sum(CNT).alias("__n"))
     j = null_safe_join(pos, totals, keys, "inner") if keys else pos.withColumn(
         "__n", totals.select("__n").scalar())

@@ -19,6 +19,7 @@ the number of rows strictly before it, counted exactly.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -27,9 +28,6 @@ from pyspark.sql import functions as F
 from metricforge.operators.joins import attach_by_key, null_safe_join, shuffle_partitions
 
 CNT = "__cnt"
-# Most quantile buckets used: each distinct value is compared with every cut
-# point, so the count stays small even when shuffle partitions are many.
-MAX_BUCKETS = 1024
 
 
 def value_counts(df: DataFrame, value: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -42,17 +40,24 @@ def _bucket_bounds(counts: DataFrame, value: str, n_buckets: int):
     """Approximate quantile cut points of ``value`` (a sketch, as a scalar
     subquery) and the total row count, from one aggregate."""
     probs = F.array(*[F.lit(i / n_buckets) for i in range(1, n_buckets)])
+    bounds = F.percentile_approx(F.col(value).cast("double"), probs, max(10_000, 10 * n_buckets))
+    step = math.isqrt(n_buckets) + 1
     stats = counts.agg(F.struct(
-        F.percentile_approx(F.col(value).cast("double"), probs, 10_000).alias("bounds"),
+        bounds.alias("bounds"), F.lit(step).alias("step"),
+        F.filter(bounds, lambda _, i: i % step == step - 1).alias("coarse"),
         F.sum(CNT).alias("total")).alias("s"))
     return stats.scalar()
 
 
 def _with_bucket(counts: DataFrame, value: str, stats) -> DataFrame:
+    # Every step-th cut point is compared first, then those up to the next one,
+    # so the work per value grows with the root of the number of buckets.
     vd = F.col(value).cast("double")
-    return (counts.withColumn("__s", stats)
+    passed = F.size(F.filter("__s.coarse", lambda b: b < vd)) * F.col("__s.step")
+    near = F.slice("__s.bounds", F.col("__passed") + 1, F.col("__s.step"))
+    return (counts.withColumn("__s", stats).withColumn("__passed", passed)
             .select(*counts.columns,
-                    F.size(F.filter(F.col("__s.bounds"), lambda b: b < vd)).alias("__bucket")))
+                    (F.col("__passed") + F.size(F.filter(near, lambda b: b < vd))).alias("__bucket")))
 
 
 def rows_before(counts: DataFrame, value: str, partition_by: Sequence[str] = (),
@@ -63,7 +68,7 @@ def rows_before(counts: DataFrame, value: str, partition_by: Sequence[str] = (),
     ``stats`` (from :func:`_bucket_bounds`) may be shared between calls
     over the same values."""
     keys = list(partition_by)
-    n_buckets = min(MAX_BUCKETS, max(2, buckets or shuffle_partitions(counts)))
+    n_buckets = max(2, buckets or shuffle_partitions(counts))
     stats = stats if stats is not None else _bucket_bounds(counts, value, n_buckets)
     vc = _with_bucket(counts, value, stats)
     bucket_order = F.col("__bucket").desc() if descending else F.col("__bucket").asc()
@@ -94,48 +99,19 @@ def rank_within(df: DataFrame, value: str, out_col: str, partition_by: Sequence[
     return attach_by_key(df, pos, keys, CNT)
 
 
-# Distinct (partition, value) pairs up to which ranks are computed on the
-# value-count table with windows and broadcast back to the rows.
-SMALL_COUNT_TABLE = 1_000_000
-
-
-def _ranks_from_small_counts(df: DataFrame, counts: DataFrame, value: str, keys: list[str],
-                             rank_col: str, percent_col: str) -> DataFrame:
-    earlier = (Window.unboundedPreceding, -1)
-    w_rank = Window.partitionBy(*keys).orderBy(F.col(value).desc()).rowsBetween(*earlier)
-    overall = counts.groupBy(value).agg(F.sum(CNT).alias("__vcnt"))
-    w_pct = Window.orderBy(F.col(value).asc()).rowsBetween(*earlier)
-    w_all = Window.partitionBy()
-    overall = overall.select(
-        value, F.coalesce(F.sum("__vcnt").over(w_pct), F.lit(0)).alias("__pct_before"),
-        F.sum("__vcnt").over(w_all).alias("__total"))
-    pct = F.when(F.col("__total") <= 1, F.lit(0.0)).otherwise(
-        F.col("__pct_before").cast("double") / (F.col("__total") - 1).cast("double"))
-    table = (counts.withColumn(rank_col, F.coalesce(F.sum(CNT).over(w_rank), F.lit(0)) + 1)
-             .join(overall, value)
-             .select(*keys, value, F.col(rank_col).cast("long").alias(rank_col), pct.alias(percent_col)))
-    return null_safe_join(df, F.broadcast(table), [*keys, value], "inner")
-
-
 def rank_and_percent(df: DataFrame, value: str, partition_by: Sequence[str],
-                     rank_col: str, percent_col: str, buckets: int | None = None,
-                     small_limit: int = SMALL_COUNT_TABLE) -> DataFrame:
+                     rank_col: str, percent_col: str, buckets: int | None = None) -> DataFrame:
     """Descending ``rank()`` within ``partition_by`` and ascending global
     ``percent_rank()`` (``(rank - 1) / (rows - 1)``, 0 for one row), both by
     ``value``, attached to the rows with a single join.
 
-    The distinct ``(partition, value)`` pairs are counted first. Up to
-    ``small_limit`` pairs (a checked bound), the ranks are windows over that
-    count table and the table is broadcast to the rows: the rows are never
-    shuffled. Beyond it, positions are computed per quantile bucket and
-    joined back with hot values salted; one aggregate over the value counts
-    yields the bucket cut points and the row total.
+    Positions are computed per quantile bucket of the value counts and joined
+    back with hot values salted; one aggregate over the counts yields the
+    bucket cut points and the row total.
     """
     keys = list(partition_by)
     counts = value_counts(df, value, keys)
-    if small_limit and counts.count() <= small_limit:
-        return _ranks_from_small_counts(df, counts, value, keys, rank_col, percent_col)
-    n_buckets = min(MAX_BUCKETS, max(2, buckets or shuffle_partitions(df)))
+    n_buckets = max(2, buckets or shuffle_partitions(df))
     stats = _bucket_bounds(counts, value, n_buckets)
     within = rows_before(counts, value, keys, True, n_buckets, "__rank_before", stats)
     overall = counts.groupBy(value).agg(F.sum(CNT).alias(CNT))
@@ -150,7 +126,7 @@ def rank_and_percent(df: DataFrame, value: str, partition_by: Sequence[str],
 
 
 def row_numbers(df: DataFrame, partition_by: Sequence[str], order_by: Sequence, out_col: str,
-                parts: int | None = None, small_limit: int = SMALL_COUNT_TABLE) -> DataFrame:
+                parts: int | None = None) -> DataFrame:
     """``row_number()`` over ``partition_by`` ordered by ``order_by``
     without sending a large partition to one task.
 
@@ -159,21 +135,14 @@ def row_numbers(df: DataFrame, partition_by: Sequence[str], order_by: Sequence,
     not change on recomputation). Each range slice is numbered locally and
     offset by the row counts of earlier slices of the same partition, from a
     table of at most ``slices x partitions`` rows. Intended for keys that are
-    unique or nearly so; equal keys stay in one slice. The input is
-    checkpointed first; inputs of at most ``small_limit`` rows (a checked
-    bound) are numbered with a plain window.
+    unique or nearly so; equal keys stay in one slice.
     """
     from metricforge.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(df.sparkSession)
-    df = df.checkpoint(eager=True)  # computed once; the count and the numbering read it
-    if small_limit and df.count() <= small_limit:
-        return df.withColumn(out_col, F.row_number().over(
-            Window.partitionBy(*partition_by).orderBy(*order_by)).cast("long"))
-
+    df = df.checkpoint(eager=True)  # sampling the ranges reads it too
     keys = [F.col(c) if isinstance(c, str) else c for c in [*partition_by, *order_by]]
     n = parts or shuffle_partitions(df)
-    ensure_checkpoint_dir(df.sparkSession)
     sliced = (df.repartitionByRange(n, *keys).withColumn("__slice", F.spark_partition_id())
               .checkpoint(eager=True))
     sizes = sliced.groupBy("__slice", *partition_by).agg(F.count(F.lit(1)).alias("__n"))

@@ -22,9 +22,9 @@ from pyspark.sql.types import (
 from metricforge.functions.codes import status_code, tier_code
 from metricforge.functions.dates import calendar_age, fiscal_quarter
 from metricforge.functions.money import USD_RATES, convert_currency, country_currency
-from metricforge.operators.ranking import SMALL_COUNT_TABLE, rank_and_percent
+from metricforge.operators.ranking import rank_and_percent
 from metricforge.plans import runs
-from metricforge.session import table_path
+from metricforge.session import ensure_checkpoint_dir, table_path
 from metricforge.sources.catalog import read_source
 from metricforge.sources.files import publish_view, read_stored, write_partitioned, write_table
 
@@ -216,17 +216,14 @@ def _segment(value, limits, default: str, above: bool = True):
 
 
 def customer_lifetime_value(rollup: DataFrame, *, now: dt.datetime | None = None,
-                            rank_buckets: int | None = None,
-                            rank_small_limit: int = SMALL_COUNT_TABLE) -> DataFrame:
+                            rank_buckets: int | None = None) -> DataFrame:
     """The mart: rollup columns, value/frequency/tenure segments, monthly
     spending rate and its 12- and 24-month projections, fiscal quarters of
     first and latest order, spend rank within tier (highest first, ties
     share a rank) and global percent rank of spend, and the load time.
 
     Ranks are computed from value counts rather than a window over all
-    customers (see :mod:`metricforge.operators.ranking`); above
-    ``rank_small_limit`` distinct (tier, spend) pairs the bucketed path is
-    used.
+    customers (see :mod:`metricforge.operators.ranking`).
     """
     months = F.col("months_since_first_order")
     rate = F.when(months != 0, F.col("total_spent_usd").cast("double") / months)
@@ -243,7 +240,7 @@ def customer_lifetime_value(rollup: DataFrame, *, now: dt.datetime | None = None
         (rate * 24).alias("projected_two_year_value"),
     )
     ranked = rank_and_percent(seg, "total_spent_usd", ["customer_tier"], "tier_rank",
-                              "percentile_rank", rank_buckets, rank_small_limit)
+                              "percentile_rank", rank_buckets)
     return ranked.withColumn("loaded_at", F.lit(runs.now_or_clock(now))).select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in MART_SCHEMA.fields])
 
@@ -292,11 +289,10 @@ def gold_tier_rollup_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_mart(spark: SparkSession, source_dir: str, *, as_of=runs.AS_OF,
                now=runs.NOW) -> DataFrame:
-    """The mart, built from a freshly stored rollup (storing it cuts the
-    lineage the rank passes would otherwise recompute)."""
-    rollup_path = table_path(spark, "customer_order_rollup", source_dir)
-    write_table(build_rollup(spark, source_dir, as_of=as_of, now=now), rollup_path)
-    rollup = read_stored(spark, rollup_path, ROLLUP_SCHEMA)
+    """The mart, built from a checkpoint of the rollup, which the rank passes
+    would otherwise recompute."""
+    ensure_checkpoint_dir(spark)
+    rollup = build_rollup(spark, source_dir, as_of=as_of, now=now).checkpoint()
     return customer_lifetime_value(rollup, now=now)
 
 

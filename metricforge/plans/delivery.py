@@ -23,7 +23,7 @@ def weekly_deployments(deployments: DataFrame, failed_col: str = "failed_share")
     weekly = deployments.withColumn("week_start", week_start(F.col("deployed_at")))
     counts = (weekly.groupBy("service", "week_start")
               .agg(F.count(F.lit(1)).alias("deployments"),
-                   (F.count_if(failed) / F.count(failed)).alias(failed_col)))
+                   F.try_divide(F.count_if(failed), F.count(failed)).alias(failed_col)))
     medians = exact_median(weekly, ["service", "week_start"], lead, "median_lead_hours")
     return (null_safe_join(counts, medians, ["service", "week_start"], "left")
             .select("service", "week_start", "deployments", "median_lead_hours", failed_col))

@@ -46,11 +46,13 @@ def record_cutoff(spark: SparkSession, state_path: str, loaded_until: dt.datetim
 
 
 def new_loads(source: DataFrame, cutoff: dt.datetime | None, until: dt.datetime | None = None,
-              loaded_at: str = "_loaded_at") -> DataFrame:
-    """Rows loaded after ``cutoff`` and, if given, before ``until``."""
+              loaded_at: str = "_loaded_at", again: bool = False) -> DataFrame:
+    """Rows loaded after ``cutoff`` (with ``again``, also at it) and, if
+    given, before ``until``."""
     out = source
     if cutoff is not None:
-        out = out.where(F.col(loaded_at) > F.lit(cutoff))
+        after = F.col(loaded_at) >= F.lit(cutoff) if again else F.col(loaded_at) > F.lit(cutoff)
+        out = out.where(after)
     if until is not None:
         out = out.where(F.col(loaded_at) < F.lit(until))
     return out
@@ -61,9 +63,12 @@ def upsert_increment(spark: SparkSession, source: DataFrame, path: str, key: str
                      loaded_at: str = "_loaded_at", buckets: int = 16) -> DataFrame:
     """Merge rows loaded since the last run into the current-state table at
     ``path`` (newest ``loaded_at`` per ``key``; the update wins a tie) and
-    record the new cutoff. Returns the stored table."""
+    record the new cutoff. Returns the stored table.
+
+    The last merged load time is read again, as more of its rows may have
+    landed since; merging a row twice changes nothing."""
     cutoff = read_cutoff(spark, state_path)
-    updates = new_loads(source, cutoff, until, loaded_at)
+    updates = new_loads(source, cutoff, until, loaded_at, again=True)
     newest = updates.agg(F.max(loaded_at)).first()[0]
     newest = None if newest is None else newest.astimezone(runs.UTC)
     if newest is None:
@@ -92,8 +97,8 @@ def merge_state(spark: SparkSession, path: str, delta: DataFrame, key: str, merg
     hash bucket of ``key``), combining rows with ``merge_fn``.
 
     Every bucket records the newest load it absorbed (``__applied``); a
-    bucket that already absorbed ``applied`` is skipped, so replaying a run
-    that stopped half-way never counts a load twice.
+    bucket that already absorbed ``applied`` is skipped, so a run that stopped
+    half-way can be replayed with the same ``delta`` and ``applied``.
     """
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
     delta = delta.withColumn(BUCKET, bucket)
@@ -129,6 +134,10 @@ def refresh_customer_value(spark: SparkSession, raw_customers: DataFrame, raw_or
     the new rows, adds them into the touched state buckets, rebuilds the
     rollup from the customer-sized state, recomputes segments and ranks
     (ranks depend on every customer) and replaces the partitioned mart.
+
+    The newest load of a run is recorded before anything is merged. If the run
+    stops, the next one first finishes exactly these loads, then takes newer
+    ones. A load must be complete before a run reads it.
     """
     from metricforge.plans.customers import (
         MART_SCHEMA, customer_copies, customer_lifetime_value, merge_customer_copies,
@@ -137,16 +146,24 @@ def refresh_customer_value(spark: SparkSession, raw_customers: DataFrame, raw_or
     from metricforge.sources.files import read_stored
 
     orders_state, copies_state = f"{root}/order_state", f"{root}/customer_state"
-    mart_path, cutoff_path = f"{root}/mart", f"{root}/cutoff"
-    cutoff = read_cutoff(spark, cutoff_path)
+    mart_path, cutoff_path, begun_path = f"{root}/mart", f"{root}/cutoff", f"{root}/begun"
+    cutoff, begun = read_cutoff(spark, cutoff_path), read_cutoff(spark, begun_path)
     new_c = new_loads(raw_customers, cutoff, until)
     new_o = new_loads(raw_orders, cutoff, until)
+    stopped = begun is not None and (cutoff is None or begun > cutoff)
+    if stopped:
+        new_c, new_o = (new_loads(raw, cutoff).where(F.col("_loaded_at") <= F.lit(begun)) for raw in (raw_customers, raw_orders))
     newest = new_c.select("_loaded_at").union(new_o.select("_loaded_at")).agg(F.max("_loaded_at")).first()[0]
     newest = None if newest is None else newest.astimezone(runs.UTC)
     if newest is None:
         if table_exists(spark, mart_path):
             return read_stored(spark, mart_path, MART_SCHEMA)
         newest = cutoff or dt.datetime(1970, 1, 1, tzinfo=runs.UTC)
+    if stopped:
+        newest = begun
+    else:
+        record_cutoff(spark, begun_path, newest)
+        new_c, new_o = (new.where(F.col("_loaded_at") <= F.lit(newest)) for new in (new_c, new_o))
     merge_state(spark, orders_state, order_aggregates(stage_orders(new_o, now=now)), "customer_id",
                 merge_order_aggregates, newest, buckets)
     merge_state(spark, copies_state, customer_copies(new_c), "customer_id",
@@ -157,6 +174,8 @@ def refresh_customer_value(spark: SparkSession, raw_customers: DataFrame, raw_or
     rollup = rollup_from_aggregates(copies, per_id, as_of=as_of).checkpoint(eager=True)
     stored = store_mart(customer_lifetime_value(rollup, now=now).checkpoint(eager=True), mart_path)
     record_cutoff(spark, cutoff_path, newest)
+    if stopped:
+        return refresh_customer_value(spark, raw_customers, raw_orders, root, until=until, as_of=as_of, now=now, buckets=buckets)
     return stored
 
 
@@ -164,10 +183,11 @@ def refresh_customer_value(spark: SparkSession, raw_customers: DataFrame, raw_or
 # Type-2 histories
 # ---------------------------------------------------------------------------
 
-def _fingerprints(src: DataFrame, key: str, valid_from: str) -> DataFrame:
-    rows = src.select(BUCKET, key, valid_from).distinct()
+def _fingerprints(src: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per bucket: distinct rows and the sum of their hashes."""
+    rows = src.select(BUCKET, *columns).distinct()
     return rows.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("rows"),
-                                    F.max(valid_from).cast("string").alias("newest"))
+                                    F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).cast("string").alias("content"))
 
 
 def refresh_history(spark: SparkSession, source: DataFrame, path: str, key: str,
@@ -177,27 +197,30 @@ def refresh_history(spark: SparkSession, source: DataFrame, path: str, key: str,
     bucket).
 
     A bucket is rebuilt from all of its source rows when its fingerprint
-    (distinct key/load pairs and newest load, kept in ``<path>_state``)
-    changed since the last run: that closes changed versions, opens new ones
-    and absorbs late or re-delivered rows. Other buckets are not rewritten,
+    (over every column of the history, kept in ``<path>_state``) changed since
+    the last run: that closes changed versions, opens new ones and absorbs
+    late, re-delivered and corrected rows. Buckets that have no source rows
+    any more are left out of the result. Other buckets are not rewritten,
     and a rerun over unchanged loads writes nothing.
     """
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
     src = source.withColumn(BUCKET, bucket)
     state_path = path.rstrip("/") + "_state"
-    prints = _fingerprints(src, key, valid_from).collect()  # one row per bucket
+    columns = list(dict.fromkeys([key, *tracked, valid_from, *order_by]))
+    prints = _fingerprints(src, columns).collect()  # one row per bucket
+    current = F.col(BUCKET).isin([r[BUCKET] for r in prints])
     if table_exists(spark, path) and table_exists(spark, state_path):
-        old = {(r[BUCKET], r["rows"], r["newest"]) for r in spark.read.parquet(state_path).collect()}
-        touched = [r[BUCKET] for r in prints if (r[BUCKET], r["rows"], r["newest"]) not in old]
+        old = {(r[BUCKET], r["rows"], r["content"]) for r in spark.read.parquet(state_path).collect()}
+        touched = [r[BUCKET] for r in prints if (r[BUCKET], r["rows"], r["content"]) not in old]
         if not touched:
-            return spark.read.parquet(path).drop(BUCKET)
+            return spark.read.parquet(path).where(current).drop(BUCKET)
         src = src.where(F.col(BUCKET).isin(touched))
     hist = snapshot_history(src, key, tracked, valid_from, order_by).withColumn(BUCKET, bucket)
     ensure_checkpoint_dir(spark)
     replace_partitions(hist.checkpoint(eager=True), path, [BUCKET])
-    state = spark.createDataFrame(prints, f"{BUCKET} int, rows long, newest string")
+    state = spark.createDataFrame(prints, f"{BUCKET} int, rows long, content string")
     state.write.mode("overwrite").parquet(state_path)
-    return spark.read.parquet(path).drop(BUCKET)
+    return spark.read.parquet(path).where(current).drop(BUCKET)
 
 
 CUSTOMER_TRACKED = ("first_name", "last_name", "email", "date_of_birth", "first_order_date",

@@ -64,7 +64,7 @@ def recompute_lookback(stored: DataFrame, source: DataFrame, metric_fn, *, as_of
     """Stored results dated before ``as_of - days`` kept as they are, plus
     ``metric_fn`` recomputed over the source for the lookback; a recent
     stored date without source rows disappears."""
-    start = runs.today_or_clock(as_of) - dt.timedelta(days=days - 1)
+    start = runs.today_or_clock(as_of) - dt.timedelta(days=days)
     keep = stored.where(F.col(date) < F.lit(start))
     fresh = metric_fn(source.where(F.col(date) >= F.lit(start)))
     return keep.unionByName(fresh.select(*stored.columns))
@@ -125,7 +125,7 @@ def refresh_daily_totals(spark: SparkSession, source: DataFrame, path: str, *, a
     from metricforge.session import ensure_checkpoint_dir
     from metricforge.sources.files import replace_partitions
 
-    start = runs.today_or_clock(as_of) - dt.timedelta(days=days - 1)
+    start = runs.today_or_clock(as_of) - dt.timedelta(days=days)
     first_month = start.replace(day=1)
     stored = spark.read.parquet(path).where(F.col("metric_month") >= F.lit(first_month))
     cols = ["team_id", "metric_date", "total_minutes", "failed"]

@@ -117,22 +117,20 @@ def test_gold_filter_keeps_values(spark):
 def test_distributed_ranks_equal_window_ranks(spark, rows, buckets):
     df = spark.createDataFrame([(i, t, Decimal(v)) for i, (t, v) in enumerate(rows)],
                                "id int, tier string, v decimal(10,2)")
-    got = rank_and_percent(df, "v", ["tier"], "r", "p", buckets=buckets, small_limit=0)
-    small = rank_and_percent(df, "v", ["tier"], "r", "p")
+    got = rank_and_percent(df, "v", ["tier"], "r", "p", buckets=buckets)
     want = df.select("id", F.rank().over(Window.partitionBy("tier").orderBy(F.desc("v"))).alias("r"),
                      F.percent_rank().over(Window.orderBy("v")).alias("p"))
     expected = sorted(map(tuple, want.collect()))
     assert sorted(map(tuple, got.select("id", "r", "p").collect())) == expected
-    assert sorted(map(tuple, small.select("id", "r", "p").collect())) == expected
 
 
-def test_bucketed_ranks_equal_small_path_on_real_rollup(spark, sf001):
+def test_ranks_equal_window_ranks_on_a_real_rollup(spark, sf001):
     from metricforge.plans.customers import build_rollup
 
-    rollup = build_rollup(spark, sf001)
-    cols = ["customer_id", "first_name", "last_name", "customer_tier", "customer_age", "tier_rank",
-            "percentile_rank"]
-    small = customer_lifetime_value(rollup, now=NOW).select(*cols)
-    bucketed = customer_lifetime_value(rollup, now=NOW, rank_buckets=16, rank_small_limit=0).select(*cols)
-    key = lambda r: tuple(str(v) for v in r)
-    assert sorted(map(tuple, small.collect()), key=key) == sorted(map(tuple, bucketed.collect()), key=key)
+    rollup = build_rollup(spark, sf001).checkpoint()
+    got = customer_lifetime_value(rollup, now=NOW, rank_buckets=50).select("customer_tier", "total_spent_usd", "tier_rank", "percentile_rank")
+    want = got.select("customer_tier", "total_spent_usd",
+                      F.rank().over(Window.partitionBy("customer_tier").orderBy(F.desc("total_spent_usd"))).cast("long"),
+                      F.percent_rank().over(Window.orderBy("total_spent_usd")))
+    key = lambda r: tuple(map(str, r))
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)

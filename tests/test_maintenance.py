@@ -130,3 +130,72 @@ def test_incremental_mart_equals_full_build(spark):
         stage_customers(cust, as_of=d(2024, 7, 1), now=now), stage_orders(orders, now=now),
         as_of=d(2024, 7, 1)), now=now)
     assert rows(inc) == rows(full)
+
+
+def test_history_notices_a_row_changed_in_place(spark):
+    path, schema = fresh_dir() + "/h", "id string, tier string, _loaded_at timestamp"
+    for tier in ("Gold", "Silver"):
+        src = spark.createDataFrame([("a", tier, ts(1)), ("b", "x", ts(1))], schema)
+        hist = M.refresh_history(spark, src, path, "id", ["tier"], "_loaded_at", buckets=4)
+        assert sorted((r.id, r.tier) for r in hist.collect()) == [("a", tier), ("b", "x")]
+    gone = M.refresh_history(spark, src.where("id = 'b'"), path, "id", ["tier"], "_loaded_at", buckets=64)
+    assert [r.id for r in gone.where("id = 'b'").collect()] == ["b"]
+
+
+def test_upsert_takes_rows_that_land_late_in_a_merged_load(spark):
+    root, schema = fresh_dir(), "k string, v string, _loaded_at timestamp"
+    first = [("a", "1", ts(1))]
+    M.upsert_increment(spark, spark.createDataFrame(first, schema), root + "/t", "k", root + "/s")
+    out = M.upsert_increment(spark, spark.createDataFrame([*first, ("b", "1", ts(1))], schema), root + "/t", "k", root + "/s")
+    assert [r.k for r in out.orderBy("k").collect()] == ["a", "b"]
+
+
+def test_lookback_starts_the_given_days_before(spark):
+    from metricforge.plans.monitoring import recompute_lookback
+
+    schema = "team_id string, metric_date date, total_minutes double, failed long"
+    days = [dt.date(2024, 4, 1), dt.date(2024, 4, 2), dt.date(2024, 4, 3)]
+    stored = spark.createDataFrame([("t", d, 1.0, 1) for d in days], schema)
+    source = spark.createDataFrame([("t", d, 2.0, 2) for d in days], "team_id string, metric_date date, build_minutes double, failed_builds long")
+    got = recompute_lookback(stored, source, daily_team_totals, as_of=dt.date(2024, 7, 1), days=90)
+    assert [r.total_minutes for r in got.orderBy("metric_date").collect()] == [1.0, 2.0, 2.0]
+
+
+def test_a_stopped_mart_refresh_counts_no_load_twice(spark, monkeypatch):
+    import metricforge.plans.customers as customers
+    from test_customers import NOW, AS_OF, D, customers_df, orders_df
+    import pytest
+    from pyspark.sql import functions as F
+
+    def loads(n):
+        """Orders of the first ``n`` loads, one a day."""
+        cust = customers_df(spark, [("a", "Gold")]).withColumn("_loaded_at", F.lit(ts(1)))
+        orders = [orders_df(spark, [("a", D(2024, 1, i), "completed", "10", "US")]).withColumn("_loaded_at", F.lit(ts(i)))
+                  .withColumn("order_id", F.lit(f"o{i}")) for i in range(1, n + 1)]
+        out = orders[0]
+        for o in orders[1:]:
+            out = out.unionByName(o)
+        return cust, out
+
+    root = fresh_dir()
+    refresh = lambda n: M.refresh_customer_value(spark, *loads(n), root, as_of=AS_OF, now=NOW, buckets=2)
+    refresh(1)
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(customers, "store_mart", stop)
+        with pytest.raises(RuntimeError):
+            refresh(2)
+    row = refresh(3).first()
+    assert row.total_spent_usd == 30
+
+
+def test_weeks_without_a_known_outcome_have_no_failed_share(spark):
+    from metricforge.plans.delivery import weekly_deployments
+
+    df = spark.createDataFrame([("s", ts(3), ts(4), None), ("t", ts(3), ts(4), True), ("t", ts(3), ts(4), None)],
+                               "service string, committed_at timestamp, deployed_at timestamp, failed boolean")
+    got = {r.service: (r.deployments, r.failed_share, r.median_lead_hours) for r in weekly_deployments(df).collect()}
+    assert got == {"s": (1, None, 24.0), "t": (2, 1.0, 24.0)}

@@ -84,13 +84,12 @@ def test_row_numbers_match_window(spark):
     rows = [(p, f"k{i:03d}" if i % 5 else None, i) for p in ("x", "y") for i in range(60)]
     df = spark.createDataFrame(rows, "p string, k string, i int")
     order = [F.col("k").asc_nulls_first(), F.col("i").asc()]
-    got = row_numbers(df, ["p"], order, "rn", parts=5, small_limit=0)
+    got = row_numbers(df, ["p"], order, "rn", parts=5)
     want = df.withColumn("rn", F.row_number().over(Window.partitionBy("p").orderBy(*order)))
     assert sorted_rows(got.select("p", "k", "i", "rn")) == sorted_rows(want.select("p", "k", "i", "rn"))
 
 
-@pytest.mark.parametrize("limit", [None, 0])
-def test_exact_median_brute_force(spark, limit):
+def test_exact_median_brute_force(spark):
     import statistics
 
     from metricforge.operators.quantiles import exact_median
@@ -98,7 +97,7 @@ def test_exact_median_brute_force(spark, limit):
     rows = [("a", float(v)) for v in (5, 1, 3, 3, 9)] + [("b", float(v)) for v in (2, 8, 8, 4)]
     rows += [("c", None), ("d", 7.0), (None, 1.0), (None, 2.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r.m for r in exact_median(df, ["g"], F.col("v"), "m", small_limit=limit).collect()}
+    got = {r.g: r.m for r in exact_median(df, ["g"], F.col("v"), "m").collect()}
     want = {}
     for g in {g for g, _ in rows}:
         vals = [v for gg, v in rows if gg == g and v is not None]
