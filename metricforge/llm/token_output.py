@@ -12,7 +12,8 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import batched
 
 import numpy as np
@@ -50,43 +51,62 @@ class WordTokenizer:
         self.ends = np.zeros(max([0, *vocabulary.values()]) + 1 if suffix else 0, bool)
         if suffix:
             self.ends[[i for w, i in vocabulary.items() if w.endswith(suffix)]] = True
-
-    def _ids(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Ids of each word. Letters end in one id that marks an end, and so does
-        a full stop or comma after them; such words are encoded as one text, which
-        is faster."""
-        texts = {w: w.decode("utf-8", "replace") for w in words}
-        out, marks = {}, {w: 1 if t.isalpha() else 2 for w, t in texts.items()
-                          if t.isalpha() or t[-1] in ".," and t[:-1].isalpha()} if len(self.ends) else {}
-        letters = list(marks)
+        # Marks that the tokenizer cuts off from the letters before them. With ids
+        # that mark an end, equal ids prove the cut.
+        self.marks = "".join(m for m in ".,!?;:*#$%&" if suffix and self._each(["ab" + m])[0] == b"".join(self._each(["ab", m]))).encode()
+
+    def _each(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.encode(texts, add_special_tokens=False)]
+
+    def _ids(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
+        """Ids of each word. Marks at its end have ids of their own. Letters end
+        in one id that marks an end, so they are encoded as one text, which is faster."""
+        cut, texts = {}, {}
+        for w in words:
+            stem, text = w.rstrip(self.marks) if self.marks else w, None
+            if stem != w and (text := stem.decode("utf-8", "replace")).isalpha():
+                cut[w] = stem, w[len(stem):]
+                if stem not in self.known:
+                    texts[stem] = text
+                if cut[w][1] not in self.known:
+                    texts[cut[w][1]] = cut[w][1].decode()
+            else:
+                texts[w] = w.decode("utf-8", "replace")
+        out, letters = {}, [w for w, t in texts.items() if t.isalpha()] if len(self.ends) else []
         if letters:
-            ids = np.array(self.encode([" ".join(texts[w] for w in letters)], add_special_tokens=False)[0].ids, "<u4")
+            ids = np.array(self.encode([" ".join([texts[w] for w in letters])], add_special_tokens=False)[0].ids, "<u4")
             ends = np.flatnonzero(self.ends[np.minimum(ids, len(self.ends) - 1)]) + 1
-            upto = np.cumsum(list(marks.values()))
-            if len(ends) == upto[-1]:
-                data, ends = ids.tobytes(), (4 * ends[upto - 1]).tolist()
+            if len(ends) == len(letters):
+                data, ends = ids.tobytes(), (4 * ends).tolist()
                 out = {w: data[a:b] for w, a, b in zip(letters, [0, *ends], ends)}
-        rest = [w for w in words if w not in out]
-        found = self.encode([texts[w] for w in rest], add_special_tokens=False)
-        return out | {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(rest, found)}
+        rest = [w for w in texts if w not in out]
+        out.update(zip(rest, self._each([texts[w] for w in rest])))
+        for w, (stem, marks) in cut.items():
+            out[w] = (out.get(stem) or self.known[stem]) + (out.get(marks) or self.known[marks])
+        return out
 
     def __call__(self, text: bytes | None) -> np.ndarray:
         words = (text or b"").split()
-        try:
-            return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
-        except KeyError:
-            pass
-        ids = self._ids([w for w in set(words) if w not in self.known])
-        out = b"".join([ids[w] if w in ids else self.known[w] for w in words])
-        if len(self.known) < KEPT_WORDS:
-            self.known.update((w, i) for w, i in ids.items() if len(w) <= KEPT_BYTES)
+        new = self._ids(set(words).difference(self.known))
+        self.known.update(new)
+        out = b"".join(map(self.known.__getitem__, words))
+        full = len(self.known) > KEPT_WORDS
+        for w in new:
+            if full or len(w) > KEPT_BYTES:
+                del self.known[w]
         return np.frombuffer(out, "<u4")
 
 
+@lru_cache(maxsize=1)
+def worker_tokenizer(model: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker process, with the words it has met."""
+    return WordTokenizer(model)
+
+
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``doc_id`` and ``packed``, the compressed ids of its text and the end id."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, pack, end = WordTokenizer(tokenizer), zstandard.ZstdCompressor(level=1).compress, np.uint32(end_id)
+        encode, pack, end = worker_tokenizer(tokenizer), zstandard.ZstdCompressor(level=1).compress, np.uint32(end_id)
         for b in batches:
             packed = [pack(np.append(encode(t), end).tobytes()) for t in text_bytes(b.column(1))]
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(packed, pa.binary())], ["doc_id", "packed"])
