@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricforge.functions.dates import as_date
-from metricforge.operators.joins import null_safe_join
 
 
 def nan_to_null(c: Column) -> Column:
@@ -25,33 +24,32 @@ def _clean(df: DataFrame, metric: str) -> DataFrame:
     return df
 
 
-def baseline_stats(df: DataFrame, groups: Sequence[str], value: str,
-                   mean_col: str = "mean_val", stddev_col: str = "stddev_val",
-                   extra: Sequence[Column] = ()) -> DataFrame:
-    """Per group: count, mean and sample deviation of ``value`` (NULLs
-    skipped; deviation NULL below two values), plus ``extra`` aggregates.
+def day_moments(df: DataFrame, keys: Sequence[str | Column], value: str) -> DataFrame:
+    """Per key (a group and a day): ``part``, the count, mean and sum of squared
+    distances from the mean of ``value``, NULLs skipped."""
+    v = F.col(value).cast("double")
+    return df.groupBy(*keys).agg(F.struct(F.count(v).alias("n"), F.avg(v).alias("mean"),
+                                          (F.var_pop(v) * F.count(v)).alias("ss")).alias("part"))
+
 
-    The deviation is computed in two passes, the mean first and then the
-    squared distances from it, so data whose deviations are exactly
-    representable (counts, cents, flat series) get an exact deviation and a
-    z-score at a limit compares as it should, independent of the order in
-    which partial aggregates merge.
+def baseline_stats(days: DataFrame, groups: Sequence[str], mean_col: str = "mean_val",
+                   stddev_col: str = "stddev_val", extra: Sequence[Column] = ()) -> DataFrame:
+    """Per group of the ``part`` values of :func:`day_moments`: count ``__n``,
+    mean and sample deviation (NULL below two values), plus ``extra`` aggregates.
+
+    A group has one part a day, so its parts fit an array, over which the
+    deviation is computed in two passes: the mean first, then the squared
+    distances from it. Data whose deviations are exactly representable (counts,
+    cents, flat series) get an exact deviation, so a z-score at a limit compares
+    as it should, in whatever order the parts arrive.
     """
-    groups = list(groups)
-    v = F.col(value).cast("double")
-    first = df.groupBy(*groups).agg(F.count(v).alias("__n"), F.avg(v).alias(mean_col), *extra)
-    if groups:
-        joined = null_safe_join(df.select(*groups, v.alias("__v")), first.select(*groups, mean_col),
-                                groups, "inner")
-    else:
-        joined = df.select(v.alias("__v"), first.select(mean_col).scalar().alias(mean_col))
-    squares = joined.groupBy(*groups).agg(
-        F.sum((F.col("__v") - F.col(mean_col)) * (F.col("__v") - F.col(mean_col))).alias("__ss"))
-    n = F.col("__n")
-    sd = F.when(n >= 2, F.sqrt(F.col("__ss") / (n - 1)))
-    out = null_safe_join(first, squares, groups, "left") if groups else first.withColumn(
-        "__ss", squares.select("__ss").scalar())
-    return out.withColumn(stddev_col, sd).drop("__ss")
+    zero, n, mean = F.lit(0.0), F.col("__n"), F.col(mean_col)
+    parts = F.array_sort(F.collect_list(F.when(F.col("part.n") > 0, F.col("part"))))
+    out = days.groupBy(*groups).agg(parts.alias("__parts"), F.coalesce(F.sum("part.n"), F.lit(0)).alias("__n"), *extra)
+    total = F.aggregate("__parts", zero, lambda t, p: t + p["n"] * p["mean"])
+    out = out.withColumn(mean_col, F.when(n > 0, total / n))
+    squares = F.aggregate("__parts", zero, lambda t, p: t + p["ss"] + p["n"] * (p["mean"] - mean) * (p["mean"] - mean))
+    return out.withColumn(stddev_col, F.when(n >= 2, F.sqrt(squares / (n - 1)))).drop("__parts")
 
 
 def zscore(value: Column, mean: Column, stddev: Column) -> Column:
@@ -77,17 +75,16 @@ def score_rows(df: DataFrame, metric: str, groups: Sequence[str] = (), lookback_
     window = d >= F.lit(start)
     if exclude_current:
         window = window & (d < F.lit(day))
-    base = df.where(window)
+    base = day_moments(df.where(window), [*groups, d.alias("__day")], metric)
     m = F.col(metric)
     current = df.where(d == F.lit(day))
     groups = list(groups)
     if groups:
-        stats = baseline_stats(base, groups, metric).drop("__n")
+        stats = baseline_stats(base, groups).drop("__n")
         scored = current.join(stats, groups, "inner")
     else:
-        stats = baseline_stats(base, (), metric)
-        scored = (current.withColumn("mean_val", stats.select("mean_val").scalar())
-                  .withColumn("stddev_val", stats.select("stddev_val").scalar()))
+        stats = baseline_stats(base, ()).select(F.struct("mean_val", "stddev_val")).scalar()
+        scored = current.withColumn("__stats", stats).select(*df.columns, "__stats.*")
     return scored.withColumn("z_score", zscore(m, F.col("mean_val"), F.col("stddev_val")))
 
 
@@ -117,19 +114,20 @@ def backfill_scores(df: DataFrame, metric: str, groups: Sequence[str], date: str
     """Scores for every day ``d`` from ``first_day`` to ``last_day`` against
     the group's rows dated ``d - lookback_days`` through ``d - 1``.
 
-    Each source row feeds the baselines of the (at most ``lookback_days``)
-    days after it: it is exploded into those run days and aggregated per
-    (run day, group), an equi-join-friendly form of the range join.
+    The rows are first reduced to one per group and day. Only these feed the
+    baselines of the (at most ``lookback_days``) days after them: each is
+    exploded into those run days and combined per run day and group.
     """
     first, last = as_date(first_day), as_date(last_day)
     df = _clean(df, metric)
     d = F.to_date(F.col(date))
     hist = df.where((d >= F.lit(first - dt.timedelta(days=lookback_days))) & (d < F.lit(last)))
-    run_day = F.explode(F.sequence(F.greatest(F.date_add(d, 1), F.lit(first)),
-                                   F.least(F.date_add(d, lookback_days), F.lit(last))))
+    day = F.col("__day")
+    run_day = F.explode(F.sequence(F.greatest(F.date_add(day, 1), F.lit(first)),
+                                   F.least(F.date_add(day, lookback_days), F.lit(last))))
     m = F.col(metric)
-    stats = baseline_stats(hist.select(*groups, m, run_day.alias("__run")), ["__run", *groups],
-                           metric).drop("__n")
+    days = day_moments(hist, [*groups, d.alias("__day")], metric)
+    stats = baseline_stats(days.select(*groups, "part", run_day.alias("__run")), ["__run", *groups]).drop("__n")
     current = df.where((d >= F.lit(first)) & (d <= F.lit(last))).withColumn("__run", d)
     scored = current.join(stats, ["__run", *groups], "inner").drop("__run")
     return scored.withColumn("z_score", zscore(m, F.col("mean_val"), F.col("stddev_val")))

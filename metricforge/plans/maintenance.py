@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from metricforge.operators.history import snapshot_history
-from metricforge.operators.upsert import BUCKET, table_exists, upsert_table
+from metricforge.operators.upsert import BUCKET, current_rows, table_exists, upsert_table
 from metricforge.plans import runs
 from metricforge.session import ensure_checkpoint_dir
 from metricforge.sources.files import replace_partitions
@@ -60,7 +60,7 @@ def new_loads(source: DataFrame, cutoff: dt.datetime | None, until: dt.datetime
 
 def upsert_increment(spark: SparkSession, source: DataFrame, path: str, key: str,
                      state_path: str, *, until: dt.datetime | None = None,
-                     loaded_at: str = "_loaded_at", buckets: int = 16) -> DataFrame:
+                     loaded_at: str = "_loaded_at") -> DataFrame:
     """Merge rows loaded since the last run into the current-state table at
     ``path`` (newest ``loaded_at`` per ``key``; the update wins a tie) and
     record the new cutoff. Returns the stored table.
@@ -73,18 +73,18 @@ def upsert_increment(spark: SparkSession, source: DataFrame, path: str, key: str
     newest = None if newest is None else newest.astimezone(runs.UTC)
     if newest is None:
         if table_exists(spark, path):
-            return spark.read.parquet(path).select(*source.columns)
+            return current_rows(spark, path, key, loaded_at).select(*source.columns)
         return spark.createDataFrame([], source.schema)
-    stored = upsert_table(spark, path, updates, key, loaded_at, buckets)
+    stored = upsert_table(spark, path, updates, key, loaded_at)
     record_cutoff(spark, state_path, newest)
     return stored
 
 
 def apply_updates(spark: SparkSession, path: str, updates: DataFrame, key: str,
-                  loaded_at: str = "_loaded_at", buckets: int = 16) -> DataFrame:
+                  loaded_at: str = "_loaded_at") -> DataFrame:
     """Upsert a batch of updates (any order, repeats allowed) into the
     current-state table at ``path``; re-applying them changes nothing."""
-    return upsert_table(spark, path, updates, key, loaded_at, buckets)
+    return upsert_table(spark, path, updates, key, loaded_at)
 
 
 # ---------------------------------------------------------------------------

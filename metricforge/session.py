@@ -16,7 +16,8 @@ def build_session(master: str | None = None, app_name: str = "metricforge",
     """Return a session with the settings the jobs assume.
 
     UTC session time zone (all dates are UTC dates of instants), adaptive
-    execution with partition coalescing and skew-join splitting.
+    execution with partition coalescing and skew-join splitting. Spark removes
+    a checkpoint's files once nothing refers to it any more.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,6 +27,7 @@ def build_session(master: str | None = None, app_name: str = "metricforge",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )

@@ -1,4 +1,5 @@
 import datetime as dt
+import statistics
 
 import pytest
 
@@ -48,3 +49,13 @@ def test_backfill_excludes_scored_day(spark):
     r = scored.first()
     assert r.mean_val == pytest.approx(0.5)
     assert r.z_score == pytest.approx((10 - 0.5) / r.stddev_val)
+
+
+def test_backfill_combines_several_rows_a_day(spark):
+    rows = [(AS_OF - dt.timedelta(days=1 + i // 3), "a", float(i * i % 7)) for i in range(30)] + [(AS_OF, "a", 9.0), (AS_OF, "a", None)]
+    values = [v for day, _, v in rows if day < AS_OF]
+    for scored in (backfill_scores(frame(spark, rows), "value", ["g"], "metric_date", AS_OF, AS_OF),
+                   score_rows(frame(spark, rows), "value", ["g"], as_of=AS_OF, exclude_current=True)):
+        r = scored.where("value IS NOT NULL").first()
+        assert r.mean_val == pytest.approx(statistics.mean(values))
+        assert r.stddev_val == pytest.approx(statistics.stdev(values))

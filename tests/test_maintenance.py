@@ -2,8 +2,9 @@
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
-from metricforge.operators.upsert import upsert_table
+from metricforge.operators.upsert import compact_table, upsert_table
 from metricforge.plans import maintenance as M
 from metricforge.plans.monitoring import daily_team_totals, refresh_daily_totals, store_daily_totals
 
@@ -31,15 +32,30 @@ def test_upsert_newest_wins_and_is_idempotent(spark):
     path = fresh_dir() + "/t"
     schema = "k string, v string, _loaded_at timestamp"
     upsert_table(spark, path, spark.createDataFrame([("a", "1", ts(1)), ("b", "1", ts(1))], schema),
-                 "k", "_loaded_at", buckets=4)
+                 "k", "_loaded_at")
     updates = spark.createDataFrame([("a", "2", ts(3)), ("a", "old", ts(2)), ("c", "1", ts(2)),
                                      ("b", "late", ts(1, 0))], schema)
-    first = rows(upsert_table(spark, path, updates, "k", "_loaded_at", buckets=4))
-    again = rows(upsert_table(spark, path, updates, "k", "_loaded_at", buckets=4))
+    first = rows(upsert_table(spark, path, updates, "k", "_loaded_at"))
+    again = rows(upsert_table(spark, path, updates, "k", "_loaded_at"))
     assert first == again
     assert [(k, v) for k, v, _ in first] == [("a", "2"), ("b", "late"), ("c", "1")]
 
 
+def test_upsert_leaves_stored_files_alone(spark):
+    root = fresh_dir()
+    schema = "k long, v string, _loaded_at timestamp"
+    stored = spark.range(1000).selectExpr("id AS k", "'old' AS v", "timestamp'2024-06-01' AS _loaded_at")
+    upsert_table(spark, root + "/t", stored, "k", "_loaded_at")
+    before = {p: p.stat().st_mtime_ns for p in Path(root).rglob("*.parquet")}
+    out = upsert_table(spark, root + "/t", spark.createDataFrame([(5, "new", ts(2)), (5000, "new", ts(2))], schema), "k", "_loaded_at")
+    after = {p: p.stat().st_mtime_ns for p in Path(root).rglob("*.parquet")}
+    assert before.items() <= after.items()
+    assert sum(spark.read.parquet(str(p)).count() for p in after.keys() - before.keys()) == 2
+    assert out.count() == 1001 and sorted(r.k for r in out.where("v = 'new'").collect()) == [5, 5000]
+    small = compact_table(spark, root + "/t", root + "/compact", "k", "_loaded_at")
+    assert spark.read.parquet(root + "/compact").count() == 1001 and rows(small) == rows(out)
+
+
 def test_upsert_increment_records_cutoff(spark):
     root = fresh_dir()
     schema = "k string, v string, _loaded_at timestamp"

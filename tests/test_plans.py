@@ -58,3 +58,12 @@ def test_small_rank_path_broadcasts_counts(spark, sf001):
     mart.write.format("noop").mode("overwrite").save()
     text = mart._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in text
+
+
+def test_row_level_checks_of_a_table_share_one_scan(spark, sf001):
+    from metricforge.operators.checks import DataTest, run_tests
+
+    orders = Catalog(spark, sf001)["raw_orders"]
+    tests = [DataTest("not_null", "raw_orders", "amount"), DataTest("not_null", "raw_orders", "status"),
+             DataTest("range", "raw_orders", "amount", low=0)]
+    assert plan(run_tests({"raw_orders": orders}, tests)).split("== Initial Plan ==")[0].count("FileScan parquet") == 1
