@@ -65,7 +65,8 @@ def test_token_files_hold_the_tokenizers_ids(spark, make_docs, prose):
 
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         model = f.read()
-    odd = ["don't I'LL s' 's a.. b, , . É. É.", "İstanbul ΑΣ. <|endoftext|>x <|ENDOFTEXT|>", "日本語　🎉🎉 12 3a4\x85\x1c\x00d"]
+    odd = ["don't I'LL s' 's a.. b, , . É. É.", "İstanbul ΑΣ. <|endoftext|>x <|ENDOFTEXT|>", "日本語　🎉🎉 12 3a4\x85\x1c\x00d",
+           "ΑΣ. ΑΣ ΑΣ! it***.%% it a,. 12. ab.12. <|endoftext|>. नमस्ते. ß!"]
     docs = make_docs([(50 - i, t) for i, t in enumerate([*odd, *(prose(i, 300) for i in range(20))])])
     rows = sorted(docs.select("doc_id", "text").collect(), key=lambda r: r.doc_id)
     got = read_tokens(spark, write_tokens(docs, model, new_folder(spark), 2)).orderBy("doc_id", "start").collect()
