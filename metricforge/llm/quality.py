@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricforge.llm.text import fresh_name, words
+from metricforge.llm.text import WORD, fresh_name, words
 
 #: Characters that count as symbols.
 SYMBOLS = "#*$%&|<>"
@@ -63,23 +63,38 @@ def _covered(runs: Column, n: int) -> Column:
     return F.when(F.size(F.array_distinct(runs)) < F.size(runs), _let(_let(ordered, places), total)).otherwise(0)
 
 
+def _lines(text: Column, n: int) -> Column:
+    """A text's lines; for runs of ``n`` words each with the ``n - 1`` lines after
+    it, without blank ones, so that runs which begin in a line are whole."""
+    lines = F.split(F.coalesce(text, F.lit("")), "\n")
+    if n == 1:
+        return lines
+    return _let(F.filter(lines, lambda x: x.rlike(WORD)), lambda full: F.transform(
+        full, lambda _, i: F.array_join(F.slice(full, i + 1, F.lit(n)), "\n")))
+
+
 def log_ratios(docs: DataFrame, trusted: DataFrame, n: int = 1, buckets: int = BUCKETS,
                max_trusted: int = MAX_TRUSTED, text: str = "text", key: str = "doc_id") -> list[float]:
     """For each hash bucket, log of its share in trusted texts over its share
     in all texts.
 
-    All of ``docs`` are counted. ``trusted`` names the target's documents by
+    All of ``docs`` are counted, each different line once: many copies or near
+    copies of a text don't make its words common. ``trusted`` names the target's
+    documents by
     ``key``; of more than ``max_trusted``, those with the smallest hashed ids
     are used. The target is smoothed with ``buckets`` draws from the raw
     corpus, so few trusted texts judge mildly, and none not at all.
     """
     ids = (trusted.select(key).where(F.col(key).isNotNull()).distinct()
            .orderBy(F.xxhash64(key), key).limit(max_trusted).withColumn("is_target", F.lit(1)))
-    grams = words(F.col("text"))
+    grams = words(F.col("line"))
     if n > 1:
-        grams = _ngrams(F.transform(grams, lambda w: F.xxhash64(w)), n)
-    counts = (docs.select(F.col(key).alias(key), F.col(text).alias("text")).join(F.broadcast(ids), key, "left")
-              .select("is_target", F.explode(grams).alias("gram"))
+        begun = F.size(words(F.substring_index("line", "\n", 1)))
+        grams = F.slice(_ngrams(F.transform(grams, lambda w: F.xxhash64(w)), n), F.lit(1), begun)
+    lines = (docs.select(F.col(key).alias(key), F.col(text).alias("text")).join(F.broadcast(ids), key, "left")
+             .select("is_target", F.explode(_lines(F.col("text"), n)).alias("line"))
+             .groupBy("line").agg(F.max("is_target").alias("is_target")))
+    counts = (lines.select("is_target", F.explode(grams).alias("gram"))
               .groupBy(F.pmod(F.xxhash64("gram"), F.lit(buckets)).cast("int").alias("bucket"))
               .agg(F.count("*").alias("raw"), F.count("is_target").alias("target"))).collect()
     all_raw, all_target = sum(r.raw for r in counts), sum(r.target for r in counts)

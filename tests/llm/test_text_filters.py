@@ -45,6 +45,17 @@ def test_quality_counts_and_verdicts(spark, make_docs, prose):
     assert set(log_ratios(empty, trusted)) == {0.0} and judge_quality(empty, [0.0]).count() == 0
 
 
+def test_quality_keeps_clean_texts_with_many_copies(spark, make_docs, prose):
+    good = [(i, prose(i, 120)) for i in range(40)]
+    hot = "\n".join(prose(500 + i, 30) for i in range(4))
+    copies = [(1000 + i, hot) for i in range(300)] + [(2000 + i, f"{hot}\n{prose(i, 3)}") for i in range(300)]
+    docs = make_docs(good + copies)
+    trusted = spark.createDataFrame([(i,) for i in range(0, 40, 2)], "doc_id long")
+    for n in (1, 2):
+        ratios = log_ratios(docs, trusted, n, buckets=1 << 10)
+        assert judge_quality(docs, ratios, n).where("doc_id >= 1000 AND NOT quality.kept").count() == 0
+
+
 def test_leaks_with_edits_and_clean_documents(spark, make_docs, prose):
     items = [(i, prose(1000 + i, n)) for i, n in enumerate((12, 30, 90))]
     benchmark = spark.createDataFrame([*items, (7, None), (8, "short"), (9, "")], "item_id long, text string")
