@@ -9,18 +9,20 @@ verdict. All of it runs in Spark's own expressions.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricforge.llm.text import WORD, fresh_name, words
+from metricforge.session import ensure_checkpoint_dir
 
 #: Characters that count as symbols.
 SYMBOLS = "#*$%&|<>"
-#: Hash buckets of n-grams.
-BUCKETS = 1 << 14
+#: Fewest draws from the raw corpus that smooth the target.
+SMOOTHING = 1 << 14
 #: Most trusted documents that the target is estimated from.
 MAX_TRUSTED = 50_000
 #: Mean log ratio below which a text is rejected. On held-out trusted texts the
@@ -73,17 +75,33 @@ def _lines(text: Column, n: int) -> Column:
         full, lambda _, i: F.array_join(F.slice(full, i + 1, F.lit(n)), "\n")))
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, n: int = 1, buckets: int = BUCKETS,
-               max_trusted: int = MAX_TRUSTED, text: str = "text", key: str = "doc_id") -> list[float]:
+def _lookup(values: Sequence[float]):
+    """A function from a column with a place to the value at it.
+
+    The values travel with the plan as two bytes each: UTF-8 characters whose code
+    points number 1,920 steps from the lowest to the highest value.
+    """
+    values = np.asarray(values, float)
+    low, step = float(values.min()), float(np.ptp(values)) / 1919 or 1.0
+    steps = np.rint((values - low) / step).astype("<u4") + 0x80
+    table = F.lit(steps.tobytes().decode("utf-32-le").encode())
+    return lambda place: F.lit(low) + step * (F.ascii(F.substring(table, 2 * place + 1, F.lit(2)).cast("string")) - 0x80)
+
+
+def log_ratios(docs: DataFrame, trusted: DataFrame, n: int = 1, buckets: int | None = None,
+               max_trusted: int = MAX_TRUSTED, text: str = "text", key: str = "doc_id") -> np.ndarray:
     """For each hash bucket, log of its share in trusted texts over its share
     in all texts.
 
     All of ``docs`` are counted, each different line once: many copies or near
     copies of a text don't make its words common. ``trusted`` names the target's
-    documents by
-    ``key``; of more than ``max_trusted``, those with the smallest hashed ids
-    are used. The target is smoothed with ``buckets`` draws from the raw
-    corpus, so few trusted texts judge mildly, and none not at all.
+    documents by ``key``; of more than ``max_trusted``, those with the smallest
+    hashed ids are used. There are at least as many buckets as different n-grams
+    unless ``buckets`` says otherwise, so that rare and new words seldom share
+    one with trusted words. The target is smoothed with as many draws from the
+    raw corpus as it has n-grams, and no fewer than ``SMOOTHING`` (or the number
+    of buckets, if that is smaller): few trusted texts judge mildly, and none not
+    at all.
     """
     ids = (trusted.select(key).where(F.col(key).isNotNull()).distinct()
            .orderBy(F.xxhash64(key), key).limit(max_trusted).withColumn("is_target", F.lit(1)))
@@ -94,18 +112,22 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, n: int = 1, buckets: int = B
     lines = (docs.select(F.col(key).alias(key), F.col(text).alias("text")).join(F.broadcast(ids), key, "left")
              .select("is_target", F.explode(_lines(F.col("text"), n)).alias("line"))
              .groupBy("line").agg(F.max("is_target").alias("is_target")))
-    counts = (lines.select("is_target", F.explode(grams).alias("gram"))
-              .groupBy(F.pmod(F.xxhash64("gram"), F.lit(buckets)).cast("int").alias("bucket"))
-              .agg(F.count("*").alias("raw"), F.count("is_target").alias("target"))).collect()
-    all_raw, all_target = sum(r.raw for r in counts), sum(r.target for r in counts)
-    out = [0.0] * buckets
-    for r in counts:
-        share = r.raw / all_raw
-        out[r.bucket] = math.log((r.target + buckets * share) / (all_target + buckets) / share)
+    ensure_checkpoint_dir(docs.sparkSession)
+    counts = (lines.select("is_target", F.explode(grams).alias("gram")).groupBy(F.xxhash64("gram").alias("gram"))
+              .agg(F.count("*").alias("raw"), F.count("is_target").alias("target"))).checkpoint()
+    buckets = buckets or 1 << max(counts.count() - 1, 0).bit_length()
+    sums = (counts.groupBy(F.pmod("gram", F.lit(buckets)).cast("int").alias("bucket"))
+            .agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))).toArrow()
+    bucket, raw, target = (sums[c].to_numpy() for c in ("bucket", "raw", "target"))
+    draws = max(target.sum(), min(buckets, SMOOTHING))
+    # An n-gram that no text has is as new to the target as one that only other texts have.
+    out = np.full(buckets, np.log(draws / (target.sum() + draws)))
+    share = raw / max(raw.sum(), 1)
+    out[bucket] = np.log((target / share + draws) / (target.sum() + draws))
     return out
 
 
-def judge_quality(docs: DataFrame, ratios: list[float], n: int = 1, threshold: float = THRESHOLD, min_words: int = 20,
+def judge_quality(docs: DataFrame, ratios: Sequence[float], n: int = 1, threshold: float = THRESHOLD, min_words: int = 20,
                   max_repeated: int = 30, text: str = "text", out: str = "quality") -> DataFrame:
     """``docs`` with a struct column ``out`` of counts, score and verdict.
 
@@ -120,13 +142,13 @@ def judge_quality(docs: DataFrame, ratios: list[float], n: int = 1, threshold: f
     keep = [c for c in docs.columns if c.lower() != out.lower()]
     w, h = fresh_name("words", docs.columns), fresh_name("hashes", docs.columns)
     body = F.coalesce(F.col(text), F.lit(""))
-    table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
+    ratio = _lookup(ratios)
     symbols = sum((F.octet_length(body) - F.octet_length(F.replace(body, F.lit(c), F.lit(""))) for c in SYMBOLS), F.lit(0))
     lines = F.filter(F.split(body, "\n"), lambda x: F.length(F.btrim(x, F.lit(" \t\n\x0b\x0c\r"))) > 0)
     grams = _ngrams(F.col(h), n)
     if n > 1:
         grams = F.transform(grams, lambda g: F.xxhash64(g))
-    score = F.aggregate(grams, F.lit(0.0), lambda t, g: t + F.get(table, F.pmod(g, F.lit(len(ratios))).cast("int")))
+    score = F.aggregate(grams, F.lit(0.0), lambda t, g: t + ratio(F.pmod(g, F.lit(len(ratios))).cast("int")))
     return (docs.select(*keep, words(F.col(text)).alias(w))
             .select(*keep, w, F.transform(w, lambda x: F.xxhash64(x)).alias(h))
             .select(*keep, F.struct(

@@ -1,5 +1,6 @@
 """Quality rules, decontamination, licenses, toxicity, secrets and URLs."""
 
+import random
 from collections import defaultdict
 
 from metricforge.llm.decontaminate import drop_leaks, find_leaks
@@ -56,6 +57,16 @@ def test_quality_keeps_clean_texts_with_many_copies(spark, make_docs, prose):
         assert judge_quality(docs, ratios, n).where("doc_id >= 1000 AND NOT quality.kept").count() == 0
 
 
+def test_quality_rejects_random_strings(spark, make_docs, prose):
+    # Made-up junk: every word is a random string that no other text has.
+    r = random.Random(3)
+    junk = [(5000 + i, " ".join("".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(200))) for i in range(150)]
+    docs = make_docs([(i, prose(i, 300)) for i in range(300)] + junk)
+    trusted = spark.range(0, 300, 2).withColumnRenamed("id", "doc_id")
+    kept = {x.doc_id for x in judge_quality(docs, log_ratios(docs, trusted)).where("quality.kept").collect()}
+    assert kept == set(range(300))
+
+
 def test_leaks_with_edits_and_clean_documents(spark, make_docs, prose):
     items = [(i, prose(1000 + i, n)) for i, n in enumerate((12, 30, 90))]
     benchmark = spark.createDataFrame([*items, (7, None), (8, "short"), (9, "")], "item_id long, text string")
