@@ -24,6 +24,9 @@ from metricforge.llm.text import text_bytes
 Q = 8
 #: Bytes of a passage, and its edit budget as a share of them.
 PASSAGE, BUDGET = 100, 0.1
+#: Bytes from one passage's begin to the next: the edits bridge half of them at
+#: either end, so every run as long as a passage is found wherever it begins.
+STEP = int(2 * PASSAGE * BUDGET)
 #: Benchmark texts with fewer bytes can't be told from chance and are left out.
 SHORTEST = 32
 #: The largest benchmark in bytes, as every worker holds all of it.
@@ -51,7 +54,7 @@ class Passages:
             text = normalize(raw)
             if len(text) >= SHORTEST:
                 last = max(len(text) - PASSAGE, 0)
-                for at in [*range(0, last, PASSAGE // 2), last]:
+                for at in [*range(0, last, STEP), last]:
                     self.item.append(item)
                     self.text.append(text[at:at + PASSAGE])
         size = np.array([len(t) for t in self.text], np.int64)

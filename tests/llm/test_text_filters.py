@@ -80,6 +80,13 @@ def test_leaks_with_edits_and_clean_documents(spark, make_docs, prose):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_of_runs_that_begin_anywhere(spark, make_docs, prose):
+    item = prose(77, 90)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = make_docs([(at, f"{prose(at, 30)} {item[at:at + 100]} {prose(at + 200, 30)}") for at in range(101)])
+    assert {r.doc_id for r in find_leaks(docs, benchmark).collect()} == set(range(101))
+
+
 def test_patience_and_license_notices(make_docs, prose):
     assert patience("a b c d e".split(), "x a c b d e".split()) in ([(0, 1), (1, 3), (3, 4), (4, 5)], [(0, 1), (2, 2), (3, 4), (4, 5)])
     notice = "Licensed under the Apache License, Version 2.0."
