@@ -1,6 +1,7 @@
 """Secret scans: candidates by shape, false positives removed by a random forest.
 
-Every long run of key-like characters is a candidate. A random forest, trained
+Every long run of key-like characters is a candidate, and so is any shorter value
+that a name such as password is given. A random forest, trained
 on labelled findings, tells keys and passwords from long words, numbers and
 other identifiers by a candidate's length and character transitions, how much of
 it common words cover, the path it stands in and the words next to it. Secrets
@@ -19,8 +20,13 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A candidate: 16 or more characters of keys, tokens and encoded bytes.
-CANDIDATE = "[A-Za-z0-9+/_-]{16,}={0,2}"
+#: The names and signs before a value that is given to a password or key.
+GIVEN = ("(?i:passw(?:or)?d|passphrase|pwd|secret|token|api[_ -]?key|access[_ -]?key|private[_ -]?key|credentials?)"
+         "[\"']?\\s{0,3}[=:]{1,2}\\s{0,3}[\"']?")
+#: A candidate: 16 or more characters of keys, tokens and encoded bytes, or a given
+#: value of four or more. The short look behind spares most places the long one.
+CANDIDATE = ("[A-Za-z0-9+/_-]{16,}={0,2}"
+             f"|(?<=[=:\"'\\s])(?<=[=:]\\s{{0,3}}[\"']?)(?<={GIVEN})[^\\s\"'<>]{{3,}}[^\\s\"'<>.,;:)]")
 #: Characters of text kept on either side of a candidate.
 NEAR = 40
 #: Most labelled findings that the forest is trained on.

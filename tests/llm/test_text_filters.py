@@ -117,6 +117,13 @@ def test_secrets_on_unseen_documents(make_docs, prose):
     assert {(r.doc_id, r.secret_sha256) for r in got if r.doc_id < 900} == {(i, hashlib.sha256(key(i).encode()).hexdigest()) for i in range(60)}
 
 
+def test_short_values_of_named_secrets_are_candidates(make_docs):
+    # Made-up passwords.
+    rows = [(1, "login with password=hunter2! today"), (2, 'PASSWORD: "Tr0ub4dor".'), (3, '{"api_key": "k3y-99"}'), (4, "the password is short: see below")]
+    found = find_candidates(make_docs(rows, odd=False)).collect()
+    assert sorted((r.doc_id, r.candidate) for r in found) == [(1, "hunter2!"), (2, "Tr0ub4dor"), (3, "k3y-99")]
+
+
 def test_url_rules_and_terms(spark):
     rules = [Rule("allow", "org"), Rule("block", "a.org", "/x/"), Rule("block", "com", "/de/")]
     urls = {
