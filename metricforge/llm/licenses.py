@@ -3,11 +3,13 @@
 A license text is aligned with a document on the words that occur once in both:
 the longest run of them in the same order holds the alignment, and the gaps
 between are aligned in the same way. The share of the license's words that find
-a partner is its coverage.
+a partner is its coverage. Phrases in braces decide which license it is: all their
+words must find partners, and nothing may stand between those.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
@@ -20,20 +22,20 @@ from metricforge.llm.text import text_bytes
 
 #: License notices and short licenses, by SPDX identifier.
 LICENSES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "GPL-3.0-only": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "MIT (full text)": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+    "Apache-2.0": "Licensed under the {Apache License, Version 2.0}.",
+    "MIT": "Released under the {MIT License}.",
+    "GPL-3.0-only": "This work is licensed under the {GNU General Public License, version 3}.",
+    "CC-BY-4.0": "Licensed under {CC BY 4.0}.",
+    "CC-BY-SA-4.0": "Licensed under {CC BY-SA 4.0}.",
+    "CC-BY-NC-4.0": "Licensed under {CC BY-NC 4.0}.",
+    "MIT (full text)": """Permission is hereby granted, {free of charge}, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including without
         limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
         Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
         The above copyright notice and this permission notice shall be included in all copies or substantial portions of
         the Software.""",
-    "ISC (full text)": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without
-        fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "ISC (full text)": """Permission to use, copy, modify, and/or distribute this software for any purpose {with or without
+        fee} is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
 }
 #: Least coverage that counts as a license.
 COVERAGE = 0.85
@@ -45,6 +47,17 @@ def license_words(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().translate(_APART).split()
 
 
+def deciding_phrases(text: str) -> list[range]:
+    """The places of the words in braces, phrase by phrase."""
+    out, size = [], 0
+    for i, part in enumerate(re.split("[{}]", text)):
+        end = size + len(license_words(part.encode()))
+        if i % 2 and end > size:
+            out.append(range(size, end))
+        size = end
+    return out
+
+
 def patience(a: Sequence[bytes], b: Sequence[bytes]) -> list[tuple[int, int]]:
     """Pairs of places at which ``a`` and ``b`` have the same word, both ascending."""
     pairs, gaps = [], [(0, len(a), 0, len(b))]
@@ -84,6 +97,8 @@ class LicenseScanner:
     def __init__(self, licenses: Mapping[str, str], coverage: float) -> None:
         self.coverage = coverage
         self.licenses = {name: license_words(text.encode()) for name, text in licenses.items() if text.strip()}
+        self.phrases = {name: deciding_phrases(licenses[name]) for name in self.licenses}
+        self.deciding = {name: {self.licenses[name][i] for p in phrases for i in p} for name, phrases in self.phrases.items()}
         self.vocabulary = {name: frozenset(w) for name, w in self.licenses.items()}
         self.all_words = frozenset().union(*self.vocabulary.values())
 
@@ -99,22 +114,27 @@ class LicenseScanner:
         if start is not None:
             yield start, end
 
+    def _decided(self, name: str, pairs: list[tuple[int, int]]) -> bool:
+        """Whether the deciding phrases stand whole in the text."""
+        partner = dict(pairs)
+        return all(partner.get(i, -1) == partner.get(p[0], -2) + i - p[0] for p in self.phrases[name] for i in p)
+
     def scan(self, text: bytes | None) -> list[tuple[str, float, int, int]]:
         """License, coverage, first word and the word after the last one of each
         license found. Where several licenses overlap, the one with the most
         matching words stands for all."""
         words = license_words(text)
         known = [i for i, w in enumerate(words) if w in self.all_words]
-        found = []
+        present, found = {words[i] for i in known}, []
         for name, pattern in self.licenses.items():
-            if len(known) < self.coverage * len(pattern):
+            if len(known) < self.coverage * len(pattern) or not self.deciding[name] <= present:
                 continue
             vocabulary = self.vocabulary[name]
             for start, end in self._regions([i for i in known if words[i] in vocabulary], len(pattern)):
                 # Repeated notices in one region: a stretch of at most twice the license at a time.
                 while end - start >= self.coverage * len(pattern):
                     pairs = patience(pattern, words[start:min(end, start + 2 * len(pattern))])
-                    if pairs and len(pairs) >= self.coverage * len(pattern):
+                    if pairs and len(pairs) >= self.coverage * len(pattern) and self._decided(name, pairs):
                         first, last = start + min(j for _, j in pairs), start + max(j for _, j in pairs) + 1
                         found.append((len(pairs), len(pairs) / len(pattern), name, first, last))
                         start = last
@@ -134,6 +154,7 @@ def scan_licenses(docs: DataFrame, licenses: Mapping[str, str] = LICENSES, cover
 
     Letter case (ASCII) and punctuation are ignored, whole texts are scanned,
     and a notice that stands in a text several times is reported each time.
+    Phrases in braces in ``licenses`` must stand in the document whole.
     Null and empty texts have none; repeated rows are reported each.
     """
     licenses = dict(licenses)

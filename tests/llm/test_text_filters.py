@@ -95,6 +95,14 @@ def test_patience_and_license_notices(make_docs, prose):
     assert found == [(1, "Apache-2.0", 40), (2, "Apache-2.0", 0), (2, "Apache-2.0", 8)]
 
 
+def test_license_names_and_versions_decide(make_docs):
+    texts = ["This work is licensed under the GNU General Public License, version 2.", "Licensed under CC BY-ND 4.0.",
+             "This work is licensed under the GNU General Public License, version 3.", "Licensed under CC BY 4.0."]
+    found = {r.doc_id: r.license for r in scan_licenses(make_docs(enumerate(texts))).collect()}
+    assert found.get(0) != "GPL-3.0-only" and found.get(1) != "CC-BY-4.0"
+    assert (found[2], found[3]) == ("GPL-3.0-only", "CC-BY-4.0")
+
+
 def test_toxicity_on_unseen_documents(spark, make_docs, prose):
     # Made-up insults mark the made-up toxic texts.
     rows = [(i, prose(i, 60) + (" you Grumbold! " if i % 4 == 0 else " ") + ("vexling" if i % 8 == 0 else "") + prose(-i, 9)) for i in range(400)]
