@@ -20,11 +20,17 @@ from pyspark.sql import functions as F
 
 from metricforge.llm.text import text_bytes
 
-#: License notices and short licenses, by SPDX identifier.
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+    following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this
+    list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+    distribution. {} """
+_BSD_DISCLAIMER = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS {AS IS} AND ANY EXPRESS OR IMPLIED WARRANTIES"
+#: License notices, file headers and short licenses, by SPDX identifier. Long
+#: licenses are known by their titles.
 LICENSES = {
     "Apache-2.0": "Licensed under the {Apache License, Version 2.0}.",
     "MIT": "Released under the {MIT License}.",
-    "GPL-3.0-only": "This work is licensed under the {GNU General Public License, version 3}.",
     "CC-BY-4.0": "Licensed under {CC BY 4.0}.",
     "CC-BY-SA-4.0": "Licensed under {CC BY-SA 4.0}.",
     "CC-BY-NC-4.0": "Licensed under {CC BY-NC 4.0}.",
@@ -36,7 +42,28 @@ LICENSES = {
         the Software.""",
     "ISC (full text)": """Permission to use, copy, modify, and/or distribute this software for any purpose {with or without
         fee} is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "MIT (notice)": "Licensed under the {MIT License}.",
+    "Apache-2.0 (full text)": "{Apache License Version 2.0, January 2004}",
+    "MPL-2.0": "subject to the terms of the {Mozilla Public License, v. 2.0}.",
+    "MPL-2.0 (full text)": "{Mozilla Public License Version 2.0} 1. {Definitions}",
+    "BSD-2-Clause (full text)": _BSD.format("") + _BSD_DISCLAIMER,
+    "BSD-3-Clause (full text)": _BSD.format("""Neither the name of the copyright holder nor the names of its contributors may be
+        used to {endorse or promote products} derived from this software without specific prior written permission.""") + _BSD_DISCLAIMER,
 }
+for _id, _name, _version, _date in (
+        ("GPL-2.0", "General Public License", "2", "June 1991"), ("GPL-3.0", "General Public License", "3", "29 June 2007"),
+        ("LGPL-2.1", "Lesser General Public License", "2.1", "February 1999"),
+        ("LGPL-3.0", "Lesser General Public License", "3", "29 June 2007"),
+        ("AGPL-3.0", "Affero General Public License", "3", "19 November 2007")):
+    LICENSES |= {
+        f"{_id}-only": f"This work is licensed under the {{GNU {_name}, version {_version}}}.",
+        f"{_id}-only (header)": f"""under the terms of the {{GNU {_name}}} as published by the {{Free Software Foundation,
+            version {_version}}} of the License""",
+        f"{_id}-only (short header)": f"under the terms of the {{GNU {_name} version {_version} as published}} by the Free Software Foundation",
+        f"{_id}-or-later (header)": f"""under the terms of the {{GNU {_name}}} as published by the Free Software Foundation,
+            either {{version {_version} of the License, or}} (at your option) {{any later version}}.""",
+        f"{_id} (full text)": f"{{GNU {_name} Version {_version}, {_date}}}",
+    }
 #: Least coverage that counts as a license.
 COVERAGE = 0.85
 #: ASCII characters other than letters and digits part words.

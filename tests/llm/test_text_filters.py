@@ -4,7 +4,7 @@ import random
 from collections import defaultdict
 
 from metricforge.llm.decontaminate import drop_leaks, find_leaks
-from metricforge.llm.licenses import patience, scan_licenses
+from metricforge.llm.licenses import LICENSES, patience, scan_licenses
 from metricforge.llm.quality import judge_quality, log_ratios
 from metricforge.llm.secret_scan import find_candidates, scan_secrets, train_secret_forest
 from metricforge.llm.toxicity import find_toxic, train_toxicity
@@ -103,6 +103,30 @@ def test_license_names_and_versions_decide(make_docs):
     assert (found[2], found[3]) == ("GPL-3.0-only", "CC-BY-4.0")
 
 
+def test_headers_and_titles_of_common_licenses(make_docs):
+    header = """# This program is free software{} you can redistribute it and/or modify
+        # it under the terms of the GNU {} as published by
+        # the Free Software Foundation{} either version {} of the License, or
+        # (at your option) any later version.
+        # This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY. See the
+        # GNU General Public License for more details."""
+    texts = {
+        "GPL-2.0-or-later (header)": header.format(";", "General Public License", ";", 2),
+        "GPL-3.0-or-later (header)": header.format(":", "General Public License", ",", 3),
+        "LGPL-2.1-or-later (header)": header.format(";", "Lesser General Public License", ";", 2.1),
+        "AGPL-3.0-or-later (header)": header.format(":", "Affero General Public License", ",", 3),
+        "GPL-2.0-only": "This work is licensed under the GNU General Public License, version 2.",
+        "GPL-3.0 (full text)": "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n",
+        "Apache-2.0 (full text)": "Apache License\n Version 2.0, January 2004\n http://www.apache.org/licenses/",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not",
+        "MIT (notice)": "Licensed under the MIT license",
+        "BSD-2-Clause (full text)": LICENSES["BSD-2-Clause (full text)"],
+        "BSD-3-Clause (full text)": LICENSES["BSD-3-Clause (full text)"],
+    }
+    found = sorted((r.doc_id, r.license) for r in scan_licenses(make_docs(enumerate(texts.values()))).collect())
+    assert found == list(enumerate(texts))
+
+
 def test_toxicity_on_unseen_documents(spark, make_docs, prose):
     # Made-up insults mark the made-up toxic texts.
     rows = [(i, prose(i, 60) + (" you Grumbold! " if i % 4 == 0 else " ") + ("vexling" if i % 8 == 0 else "") + prose(-i, 9)) for i in range(400)]
