@@ -2,6 +2,8 @@
 
 Every stage gets the documents that the one before it kept, in the columns of
 ``documents``; the last one returns where each document's token ids stand.
+Documents are told apart by id and text together, so null and repeated ids lose
+none. Null and blank texts go in the first stage; an empty table passes all stages.
 """
 
 from __future__ import annotations
@@ -13,13 +15,14 @@ from metricforge.llm.mixing import apply_mix, mix_sources
 from metricforge.llm.quality import judge_quality, log_ratios
 from metricforge.llm.queries import encode_documents, table, trusted_documents, weights_in_turn
 from metricforge.llm.simhash import drop_near_duplicates
+from metricforge.llm.text import fresh_name
 from metricforge.llm.token_output import new_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the base rules and resemble the trusted ones."""
-    ratios = log_ratios(docs, trusted_documents(spark, sf_dir))
-    return judge_quality(docs, ratios).where("quality.kept").select(docs.columns)
+    ratios, verdict = log_ratios(docs, trusted_documents(spark, sf_dir)), fresh_name("quality", docs.columns)
+    return judge_quality(docs, ratios, out=verdict).where(f"{verdict}.kept").select(docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricforge.llm.text import n_words
+from metricforge.llm.text import fresh_name, n_words
 from metricforge.session import ensure_checkpoint_dir
 
 #: Documents in a block.
@@ -85,17 +85,17 @@ def _round(rows: DataFrame, blocks: int, seed: int) -> DataFrame:
         group = group.sort_values(["size", "order", "doc_id"], ascending=False, kind="stable")
         rng = random.Random(f"{seed} {blocks} {group['block'].iloc[0]} {group['source_no'].iloc[0]}")
         chance = cube_flight(group["size"].tolist(), group["chance"].tolist(), rng, land=blocks == 1)
-        return group.assign(chance=chance)[["doc_id", "size", "source_no", "order", "copies", "chance"]]
+        return group.assign(chance=chance)[["doc_id", "text_hash", "size", "source_no", "order", "copies", "chance"]]
 
     block = F.pmod(F.xxhash64("order", F.lit(blocks)), F.lit(blocks)).alias("block")
-    schema = "doc_id long, size long, source_no int, order long, copies int, chance double"
+    schema = "doc_id long, text_hash long, size long, source_no int, order long, copies int, chance double"
     return rows.select("*", block).groupBy("source_no", "block").applyInPandas(fly, schema).checkpoint()
 
 
 def mix_sources(docs: DataFrame, weigh: Callable[[list], Mapping], most: int = 3, seed: int = 0, block: int = BLOCK,
                 text: str = "text", source: str = "source", key: str = "doc_id") -> DataFrame:
-    """``doc_id``, ``size`` (words), ``source``, ``source_size``, ``target``
-    (its source's) and ``copies`` (0 to ``most``) for every row of ``docs``.
+    """``doc_id``, ``text_hash``, ``size`` (words), ``source``, ``source_size``,
+    ``target`` (its source's) and ``copies`` (0 to ``most``) for every row of ``docs``.
 
     ``weigh`` gets the list of sources, null among them if it occurs, and
     returns their weights; a mix names its sources, so their list is small.
@@ -105,7 +105,7 @@ def mix_sources(docs: DataFrame, weigh: Callable[[list], Mapping], most: int = 3
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    sized = docs.select(F.col(key).cast("long").alias("doc_id"), n_words(F.col(text)).alias("size"),
+    sized = docs.select(F.col(key).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), n_words(F.col(text)).alias("size"),
                         F.col(source).cast("string").alias("source")).checkpoint()
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
@@ -119,7 +119,8 @@ def mix_sources(docs: DataFrame, weigh: Callable[[list], Mapping], most: int = 3
     plan = F.broadcast(spark.createDataFrame(
         plan, "source_no int, source string, source_size long, target double, copies int, chance double"))
     rows = (sized.join(plan.withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named")))
-            .select("doc_id", "size", "source_no", F.xxhash64("doc_id", "size", F.lit(seed)).alias("order"), "copies", "chance"))
+            .select("doc_id", "text_hash", "size", "source_no", F.xxhash64("doc_id", "text_hash", F.lit(seed)).alias("order"),
+                    "copies", "chance"))
     undecided = (F.col("chance") > 0) & (F.col("chance") < 1)
     done, rows = rows.where(~undecided), rows.where(undecided)
     most_rows = max((r["n"] for r in totals), default=0)
@@ -129,13 +130,17 @@ def mix_sources(docs: DataFrame, weigh: Callable[[list], Mapping], most: int = 3
         done, rows = done.union(moved.where(~undecided)), moved.where(undecided)
         most_rows = 2 * blocks if blocks > 1 else 0
     return done.join(plan.drop("copies", "chance"), "source_no").select(
-        "doc_id", "size", "source", "source_size", "target", (F.col("copies") + F.col("chance").cast("int")).alias("copies"))
-
-
-def apply_mix(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs``, each as often as ``mix`` takes it. Of rows that
-    share an id, each is taken as often as the one taken most; rows without an
-    id are left out."""
-    times = mix.groupBy(F.col("doc_id").alias(key)).agg(F.max("copies").alias("copies")).where("copies > 0")
-    copy = F.explode(F.sequence(F.lit(1), "copies"))
-    return docs.join(times.select(key, copy.alias("copy_no")), key).select(docs.columns)
+        "doc_id", "text_hash", "size", "source", "source_size", "target", (F.col("copies") + F.col("chance").cast("int")).alias("copies"))
+
+
+def apply_mix(docs: DataFrame, mix: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """The rows of ``docs``, each as often as ``mix`` takes it. Documents are told
+    apart by id (null like any other) and text; of rows that agree in both, one
+    stands for all and comes as often as the mix takes them together. An empty
+    table gives an empty result."""
+    times = (mix.groupBy(F.col("doc_id").alias("mix_id"), F.col("text_hash").alias("mix_hash"))
+             .agg(F.sum("copies").cast("int").alias("mix_copies")).where("mix_copies > 0"))
+    same = F.xxhash64(docs[text]).eqNullSafe(times["mix_hash"]) & docs[key].cast("long").eqNullSafe(times["mix_id"])
+    taken = docs.dropDuplicates([key, text]).join(times, same)
+    copies = F.explode(F.sequence(F.lit(1), times["mix_copies"])).alias(fresh_name("copy", docs.columns))
+    return taken.select(*[docs[c] for c in docs.columns], copies).select(docs.columns)

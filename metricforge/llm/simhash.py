@@ -54,14 +54,14 @@ def fingerprint(text: bytes | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``doc_id`` and the fingerprint as a signed long ``fp`` for every row."""
+    """``doc_id``, ``text_hash`` and the fingerprint as a signed long ``fp`` for every row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            fps = np.array([fingerprint(t, shingle) for t in text_bytes(b.column(1))], np.uint64)
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(fps.view(np.int64))], ["doc_id", "fp"])
+            fps = np.array([fingerprint(t, shingle) for t in text_bytes(b.column(2))], np.uint64)
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(fps.view(np.int64))], ["doc_id", "text_hash", "fp"])
 
-    chosen = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return chosen.mapInArrow(run, "doc_id long, fp long")
+    chosen = docs.select(F.col(key).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    return chosen.mapInArrow(run, "doc_id long, text_hash long, fp long")
 
 
 class BKForest:
@@ -181,6 +181,20 @@ def fingerprint_links(fps: DataFrame, max_bits: int = 3, shard: int = SHARD) ->
     return met.repartition(*groups).sortWithinPartitions(*groups).mapInArrow(run, "hi long, lo long")
 
 
+def _grouped(docs: DataFrame, shingle: int, max_bits: int, text: str, key: str) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``fp``, the group's smallest id ``component_id``
+    and its own name ``component`` (one of its fingerprints) for every row."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    prints = fingerprints(docs, shingle, text, key).checkpoint()
+    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("least")).checkpoint()
+    parts = connected_components(fingerprint_links(distinct, max_bits)).withColumnRenamed("node", "fp")
+    least = parts.join(distinct, "fp").groupBy("component").agg(F.min("least").alias("component_id"))
+    linked = parts.join(least, "component").select("fp", "component", "component_id")
+    named = distinct.join(linked, "fp", "left").select(
+        "fp", F.coalesce("component", "fp").alias("component"), F.coalesce("component_id", "least").alias("component_id"))
+    return prints.join(named, "fp")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hexadecimal digits) and
     ``component_id`` for every row of ``docs``.
@@ -192,21 +206,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, text:
     which is null if no member has one. An empty table gives an empty result,
     and further columns of ``docs`` are ignored.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    prints = fingerprints(docs, shingle, text, key).checkpoint()
-    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("least")).checkpoint()
-    parts = connected_components(fingerprint_links(distinct, max_bits)).withColumnRenamed("node", "fp")
-    least = parts.join(distinct, "fp").groupBy("component").agg(F.min("least").alias("component_id"))
-    linked = parts.join(least, "component").select("fp", "component_id")
-    named = distinct.join(linked, "fp", "left").select("fp", F.coalesce("component_id", "least").alias("component_id"))
-    return prints.join(named, "fp").select(
+    return _grouped(docs, shingle, max_bits, text, key).select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with
-    the smallest id. Of rows that agree in id and text one stays. Rows without
-    an id can't be named as copies and stay, unless their texts are equal."""
-    copies = (near_duplicates(docs, shingle, max_bits, text, key).where("doc_id != component_id")
-              .select(F.col("doc_id").alias(key)).distinct())
-    return docs.join(copies, key, "left_anti").dropDuplicates([key, text])
+    the smallest id (rows without an id come last). Rows are told apart by id and
+    text, so one that shares its id with a copy elsewhere stays; of rows that agree
+    in both one stays. Null and blank texts form one group. An empty table gives
+    an empty result.
+    """
+    own = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    first = (_grouped(docs, shingle, max_bits, text, key).groupBy("component").agg(F.min(own).alias("first"))
+             .select(F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash")))
+    stays = F.xxhash64(docs[text]).eqNullSafe(first["first_hash"]) & docs[key].cast("long").eqNullSafe(first["first_id"])
+    return docs.join(first, stays, "left_semi").dropDuplicates([key, text])
