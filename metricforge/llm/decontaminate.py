@@ -27,8 +27,11 @@ PASSAGE, BUDGET = 100, 0.1
 #: Bytes from one passage's begin to the next: the edits bridge half of them at
 #: either end, so every run as long as a passage is found wherever it begins.
 STEP = int(2 * PASSAGE * BUDGET)
-#: Benchmark texts with fewer bytes can't be told from chance and are left out.
+#: Benchmark texts with fewer bytes have no edit budget: they must stand in a
+#: document word for word.
 SHORTEST = 32
+#: Fewest words of such a text; one or two words are no sign of a copy.
+FEWEST_WORDS = 3
 #: The largest benchmark in bytes, as every worker holds all of it.
 MAX_BENCHMARK = 100_000_000
 #: Bytes of texts that are searched at a time, except where one text is longer.
@@ -50,8 +53,12 @@ class Passages:
 
     def __init__(self, items: Iterable[tuple[int, bytes | None]]) -> None:
         self.item, self.text = [], []
+        self.short: dict[int, dict[bytes, set[int]]] = {}
         for item, raw in items:
             text = normalize(raw)
+            n = text.count(b" ") + 1
+            if len(text) < SHORTEST and n >= FEWEST_WORDS:
+                self.short.setdefault(n, {}).setdefault(text, set()).add(item)
             if len(text) >= SHORTEST:
                 last = max(len(text) - PASSAGE, 0)
                 for at in [*range(0, last, STEP), last]:
@@ -135,6 +142,14 @@ class Passages:
         edits = cost[np.arange(len(passage)), best]
         return [(int(max(s + b, 0)), int(p), int(e)) for s, b, p, e in zip(start, best, passage, edits) if e <= k]
 
+    def _whole(self, text: bytes) -> set[int]:
+        """The short items that stand in a normalized text word for word."""
+        words, found = text.split(b" ") if self.short else [], set()
+        for n, known in self.short.items():
+            for run in known.keys() & set(map(b" ".join, zip(*(words[i:] for i in range(n))))):
+                found |= known[run]
+        return found
+
     def search(self, texts: list[bytes | None]) -> dict[tuple[int, int], tuple[int, int]]:
         """For each text's number and benchmark item found in it: how many
         passages, and the fewest edits of one."""
@@ -142,6 +157,7 @@ class Passages:
         held, starts, size = [], [], 0
         for i, t in enumerate(texts):
             clean = normalize(t)
+            out.update(((i, item), ({-1}, 0)) for item in self._whole(clean))
             held.append(clean)
             starts.append(size)
             size += len(clean) + 1
@@ -187,7 +203,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: s
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id") -> DataFrame:
-    """``docs`` without the documents that contain a benchmark passage."""
+    """``docs`` without the documents that contain a benchmark passage. Rows with
+    a null or blank text stay, repeated rows share their fate, and an empty table
+    or benchmark changes nothing."""
     items, column = _collect(benchmark, item, text), docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

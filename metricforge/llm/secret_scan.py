@@ -87,32 +87,38 @@ def _with_features(findings: DataFrame) -> DataFrame:
 
 
 def train_secret_forest(findings: DataFrame, label: str = "is_secret", max_labelled: int = MAX_LABELLED,
-                        trees: int = 20, depth: int = 6, seed: int = 7) -> PipelineModel:
+                        trees: int = 20, depth: int = 6, seed: int = 7) -> PipelineModel | None:
     """A random forest for findings as :func:`find_candidates` returns them,
     with a 0/1 column ``label``; unlabelled ones are ignored.
 
     Of more than ``max_labelled`` findings, those with the smallest hashes are
-    used. At least one finding is needed.
+    used. Without a labelled finding there is no forest (None).
     """
     order = F.xxhash64("candidate", "before", "doc_id", "place")
     rows = findings.where(F.col(label).isNotNull()).orderBy(order, "candidate").limit(max_labelled)
     rows = _with_features(rows).withColumn("_label", F.col(label).cast("double")).checkpoint()
+    if rows.isEmpty():
+        return None
     forest = RandomForestClassifier(labelCol="_label", featuresCol="_all", probabilityCol="_chance", rawPredictionCol="_raw",
                                     predictionCol="_is", numTrees=trees, maxDepth=depth, seed=seed)
     return Pipeline(stages=[VectorAssembler(inputCols=[f"_{n}" for n in _features()], outputCol="_all"), forest]).fit(rows)
 
 
-def scan_secrets(docs: DataFrame, forest: PipelineModel, threshold: float = 0.5, path: str | None = None,
+def scan_secrets(docs: DataFrame, forest: PipelineModel | None, threshold: float = 0.5, path: str | None = None,
                  text: str = "text", key: str = "doc_id", keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``place`` (number of the candidate in its text), ``length``,
     ``secret_sha256``, ``probability`` for every candidate that is a secret at
     least as likely as ``threshold``; ``keep`` names more columns of it.
 
     Whole texts are scanned. Null and empty texts have no candidates; repeated
-    rows are reported each; a null path counts as empty.
+    rows are reported each; a null path counts as empty. Without a forest nothing
+    is known to be a secret and the result is empty.
     """
-    judged = forest.transform(_with_features(find_candidates(docs, path, text, key)))
-    chance = F.get(vector_to_array("_chance"), F.lit(1))
+    judged = _with_features(find_candidates(docs, path, text, key))
+    if forest is None:
+        judged, chance = judged.where(F.lit(False)), F.lit(0.0)
+    else:
+        judged, chance = forest.transform(judged), F.get(vector_to_array("_chance"), F.lit(1))
     return (judged.withColumn("probability", F.coalesce(chance, F.lit(0.0))).where(F.col("probability") >= threshold)
             .select("doc_id", "place", F.length("candidate").alias("length"), F.sha2("candidate", 256).alias("secret_sha256"),
                     "probability", *keep))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricforge.llm.text import text_bytes
+from metricforge.session import ensure_checkpoint_dir
 
 #: Most labelled documents that the models are fitted on.
 MAX_LABELLED = 10_000
@@ -90,7 +91,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, categories: Sequence[str]
     chosen = (labels.where(F.col(key).isNotNull()).select(key, *named).dropDuplicates([key])
               .orderBy(F.xxhash64(key), key).limit(max_labelled))
     ys = [f"y{i}" for i in range(len(categories))]
-    texts = docs.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key).select("text", *ys)
+    ensure_checkpoint_dir(docs.sparkSession)
+    texts = docs.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key).select("text", *ys).checkpoint()
     kind = "".join(f", {y} int" for y in ys)
 
     def each_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
