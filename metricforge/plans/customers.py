@@ -215,6 +215,11 @@ def _segment(value, limits, default: str, above: bool = True):
     return out.otherwise(F.lit(default))
 
 
+def value_segment(spent_usd):
+    """Value segment of a customer's completed spend in USD."""
+    return _segment(spent_usd, VALUE_LIMITS, VALUE_DEFAULT)
+
+
 def customer_lifetime_value(rollup: DataFrame, *, now: dt.datetime | None = None,
                             rank_buckets: int | None = None) -> DataFrame:
     """The mart: rollup columns, value/frequency/tenure segments, monthly
@@ -229,7 +234,7 @@ def customer_lifetime_value(rollup: DataFrame, *, now: dt.datetime | None = None
     rate = F.when(months != 0, F.col("total_spent_usd").cast("double") / months)
     seg = rollup.select(
         *ROLLUP_SCHEMA.fieldNames(),
-        _segment(F.col("total_spent_usd"), VALUE_LIMITS, VALUE_DEFAULT).alias("value_segment"),
+        value_segment(F.col("total_spent_usd")).alias("value_segment"),
         _segment(F.col("number_of_orders"), FREQUENCY_LIMITS, FREQUENCY_DEFAULT)
         .alias("frequency_segment"),
         _segment(months, TENURE_LIMITS, TENURE_DEFAULT, above=False).alias("tenure_segment"),

@@ -1,27 +1,34 @@
 """Run parameters of the scheduled jobs.
 
-Results depend on the run's date (ages, tenure, freshness, latest-day
-scores). The scheduled jobs pin them to the nightly run the landed tables
-were extracted for, so reruns are reproducible; library functions take them
-as keyword arguments and default to the wall clock.
+Results depend on the run's date (ages, tenure, freshness, latest-day scores).
+It is taken from the setting METRICFORGE_AS_OF (a date, which the command
+line's ``--as-of`` sets) when this module is first imported; without it, jobs
+repeat the nightly run of 1 July 2024. Library functions take dates as keyword
+arguments and default to the wall clock.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 UTC = dt.timezone.utc
 
 # Nightly build: business date and the run's timestamp.
-AS_OF = dt.date(2024, 7, 1)
-NOW = dt.datetime(2024, 7, 1, 6, 0, 0, tzinfo=UTC)
+AS_OF = dt.date.fromisoformat(os.environ.get("METRICFORGE_AS_OF", "2024-07-01"))
+NOW = dt.datetime.combine(AS_OF, dt.time(6), tzinfo=UTC)
 # Latest complete day of the daily feeds, scored by the anomaly jobs.
-METRICS_AS_OF = dt.date(2024, 6, 30)
+METRICS_AS_OF = AS_OF - dt.timedelta(days=1)
+# Backfill month: that of the latest complete day.
+BACKFILL_FIRST, BACKFILL_LAST = METRICS_AS_OF.replace(day=1), METRICS_AS_OF
 # Cutoff of the previous incremental run (loads before it are already merged).
-PREVIOUS_CUTOFF = dt.datetime(2024, 6, 1, 0, 0, 0, tzinfo=UTC)
-# Backfill month.
-BACKFILL_FIRST = dt.date(2024, 6, 1)
-BACKFILL_LAST = dt.date(2024, 6, 30)
+PREVIOUS_CUTOFF = dt.datetime.combine(BACKFILL_FIRST, dt.time(), tzinfo=UTC)
+
+
+def year_before(last: dt.date) -> dt.date:
+    """The first day of the twelve months that end with ``last``."""
+    after = last + dt.timedelta(days=1)
+    return after.replace(year=after.year - 1) if (after.month, after.day) != (2, 29) else dt.date(after.year - 1, 3, 1)
 
 
 def now_or_clock(now: dt.datetime | None) -> dt.datetime:

@@ -56,3 +56,27 @@ def test_publish_view_and_stamp(spark):
     view = publish_view(df, "stamped_rows")
     assert spark.table("stamped_rows").select(F.countDistinct("loaded_at")).first()[0] == 1
     assert view.count() == 3
+
+
+def test_types_that_all_values_of_a_csv_column_fit(spark, tmp_path):
+    from metricforge.plans.seeds import load_seeds
+
+    (tmp_path / "s.csv").write_text(
+        "customer_id,n,amount,odd,flag,day,note,none,tail\n"
+        '007,1,1.50,1,true,2024-02-29,"a, ""b""\nc",NULL,x\n'
+        "008,-20,NULL,2x,FALSE,2023-01-01,\"\",\n"
+        "NULL,3,10.255,3,true,NULL,NULL,NULL,NULL\n")
+    report = load_seeds(spark, {"s": str(tmp_path / "s.csv")}, str(tmp_path / "out")).collect()
+    assert {r.column_name: (r.kind, r.n_rows, r.n_nulls) for r in report} == {
+        "customer_id": ("text", 3, 1), "n": ("number", 3, 0), "amount": ("number", 3, 1), "odd": ("text", 3, 0), "flag": ("boolean", 3, 0),
+        "day": ("date", 3, 1), "note": ("text", 3, 1), "none": ("text", 3, 3), "tail": ("text", 3, 2)}
+    stored = spark.read.parquet(str(tmp_path / "out" / "s"))
+    assert dict(stored.dtypes)["amount"] == "decimal(5,3)" and dict(stored.dtypes)["n"] == "bigint"
+    assert {(r.customer_id, r.n, r.note) for r in stored.collect()} == {("007", 1, 'a, "b"\nc'), ("008", -20, ""), (None, 3, None)}
+
+
+def test_a_day_that_does_not_exist_makes_its_column_text(spark):
+    from metricforge.sources.infer import infer_types
+
+    rows = spark.createDataFrame([("2024-02-30", "1e3"), ("2024-01-01", "5")], "day string, n string")
+    assert [(t.kind, t.sql_type) for t in infer_types(rows)] == [("text", "string"), ("number", "double")]
