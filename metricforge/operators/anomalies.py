@@ -26,10 +26,12 @@ def _clean(df: DataFrame, metric: str) -> DataFrame:
 
 def day_moments(df: DataFrame, keys: Sequence[str | Column], value: str) -> DataFrame:
     """Per key (a group and a day): ``part``, the count, mean and sum of squared
-    distances from the mean of ``value``, NULLs skipped."""
+    distances from the mean of ``value``, NULLs skipped, and its least and greatest
+    value ``low`` and ``high``."""
     v = F.col(value).cast("double")
     return df.groupBy(*keys).agg(F.struct(F.count(v).alias("n"), F.avg(v).alias("mean"),
-                                          (F.var_pop(v) * F.count(v)).alias("ss")).alias("part"))
+                                          (F.var_pop(v) * F.count(v)).alias("ss")).alias("part"),
+                                 F.min(v).alias("low"), F.max(v).alias("high"))
 
 
 def baseline_stats(days: DataFrame, groups: Sequence[str], mean_col: str = "mean_val",
@@ -52,6 +54,19 @@ def baseline_stats(days: DataFrame, groups: Sequence[str], mean_col: str = "mean
     return out.withColumn(stddev_col, F.when(n >= 2, F.sqrt(squares / (n - 1)))).drop("__parts")
 
 
+def metric_baselines(df: DataFrame, metric: str, groups: Sequence[str], lookback_days: int = 28,
+                     date: str = "metric_date", as_of=None) -> DataFrame:
+    """The baseline that :func:`score_rows` holds a day's rows against, one row per
+    group: ``mean_val``, ``stddev_val``, ``min_val`` and ``max_val``, all NULL
+    without a value. Equal values have deviation 0."""
+    start = (as_date(as_of) if as_of is not None else dt.date.today()) - dt.timedelta(days=lookback_days)
+    d = F.to_date(F.col(date))
+    days = day_moments(_clean(df, metric).where(d >= F.lit(start)), [*groups, d.alias("__day")], metric)
+    stats = baseline_stats(days, groups, extra=[F.min("low").alias("min_val"), F.max("high").alias("max_val")])
+    flat = (F.col("__n") >= 2) & (F.col("min_val") == F.col("max_val"))
+    return stats.select(*groups, "mean_val", F.when(flat, 0.0).otherwise(F.col("stddev_val")).alias("stddev_val"), "min_val", "max_val")
+
+
 def zscore(value: Column, mean: Column, stddev: Column) -> Column:
     """``(value - mean) / stddev``; NULL when the deviation is 0 or NULL."""
     return F.when(stddev != 0, (value.cast("double") - mean) / stddev)

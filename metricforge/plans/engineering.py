@@ -237,6 +237,27 @@ def hash_developer_emails(roster: DataFrame) -> DataFrame:
                          "start_date", "is_active")
 
 
+def stage_commits(commits: DataFrame, roster: DataFrame) -> DataFrame:
+    """Each commit once, with its author's email hashed. A commit without an author
+    id gets the roster's developer with the same email hash, if that is one
+    developer only; ``matched_by`` tells how the developer was found.
+
+    Commits that need no match join on a value of their own instead of a shared
+    NULL, so they stay spread over all tasks.
+    """
+    known = (roster.select(hash_email(F.col("developer_email")).alias("match"), "developer_id").where(F.col("match").isNotNull())
+             .groupBy("match").agg(F.min("developer_id").alias("only"), F.max("developer_id").alias("other"))
+             .where(F.col("only") == F.col("other")).select("match", "only"))
+    email = F.col("author_email_sha256")
+    match = F.when(F.col("author_id").isNull() & email.isNotNull(), email).otherwise(F.concat(F.lit("commit "), "commit_id"))
+    staged = (commits.withColumn("author_email_sha256", hash_email(F.col("author_email"))).drop("author_email")
+              .dropDuplicates(["commit_id"]).withColumn("match", match))
+    by = F.when(F.col("author_id").isNotNull(), "id").when(F.col("only").isNotNull(), "email")
+    return staged.join(known, "match", "left").select(
+        "commit_id", F.coalesce("author_id", "only").alias("developer_id"), by.alias("matched_by"), "author_email_sha256",
+        "is_merge_commit", "committed_at", "message")
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a source folder
 # ---------------------------------------------------------------------------
@@ -309,3 +330,8 @@ def approx_weekly_active_developers_job(spark: SparkSession, source_dir: str) ->
 def hash_developer_emails_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The roster with developer emails replaced by their hash."""
     return hash_developer_emails(read_source(spark, "team_members", source_dir))
+
+
+def stage_commits_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Commits once each, without plain emails, matched to the roster."""
+    return stage_commits(read_source(spark, "git_commits", source_dir), read_source(spark, "team_members", source_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricforge.operators.anomalies import (
-    backfill_scores, detect_anomalies, flag_anomalies, nan_to_null, score_rows,
+    backfill_scores, detect_anomalies, flag_anomalies, metric_baselines, nan_to_null, score_rows,
 )
 from metricforge.operators.rolling import trailing_stats
 from metricforge.plans import runs
@@ -141,3 +141,8 @@ def store_daily_totals(totals: DataFrame, path: str) -> None:
     """Store daily team totals in ``metric_month`` folders."""
     (totals.withColumn("metric_month", F.trunc("metric_date", "month"))
      .write.mode("overwrite").partitionBy("metric_month").parquet(path))
+
+
+def metric_baselines_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean, deviation, least and greatest build time behind the anomaly alerts."""
+    return metric_baselines(read_source(spark, "daily_metrics", source_dir), "build_minutes", GROUPS, as_of=runs.METRICS_AS_OF)

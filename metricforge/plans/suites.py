@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricforge.functions.codes import ACCEPTED_STATUSES, ACCEPTED_TIERS
-from metricforge.operators.checks import DataTest, run_tests
+from metricforge.operators.checks import DataTest, failing_values, run_tests
 from metricforge.plans import runs
 from metricforge.plans.customers import VALUE_DEFAULT, VALUE_LIMITS, staged_inputs
 from metricforge.sources.catalog import read_source
@@ -112,6 +112,19 @@ def model_tests_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return full_build(spark, source_dir).drop("node")
 
 
+def declared_test_failures_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every value that fails a declared test of the sources or the built models.
+    Tests without a severity of their own are errors for sources, warnings for
+    models."""
+    from metricforge.plans.build import built_tables
+
+    tables = {name: read_source(spark, name, source_dir)
+              for name in ("raw_customers", "raw_orders", "raw_payments", "git_commits", "pull_requests", "file_changes")}
+    tables.update(built_tables(spark, source_dir))
+    return (failing_values(tables, RAW_SHOP_TESTS + GIT_SOURCE_TESTS)
+            .unionByName(failing_values(tables, STAGING_TESTS + ROLLUP_TESTS + MART_TESTS + QC_TESTS, severity="warn")))
+
+
 def quarantine_reasons(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Raw orders tagged with the declared tests they fail, in a fixed order:
     ``missing_amount``, ``unknown_status``, ``orphan_customer``."""
@@ -195,6 +208,8 @@ def source_freshness(tables: dict[str, DataFrame], limits=FRESHNESS_LIMITS, *,
     now = runs.now_or_clock(now)
     parts = []
     for name, warn, error in limits:
+        if loaded_at not in tables[name].columns:
+            raise ValueError(f"table {name} has no column {loaded_at}")
         age = hours_between(F.col("max_loaded_at"), F.lit(now))
         status = (F.when(F.col("age_hours").isNull() | (F.col("age_hours") > error), "error")
                   .when(F.col("age_hours") > warn, "warn").otherwise("pass"))
@@ -209,6 +224,16 @@ def source_freshness(tables: dict[str, DataFrame], limits=FRESHNESS_LIMITS, *,
     return out
 
 
+#: The raw shop tables declare no limits of their own: the general ones hold.
+SHOP_FRESHNESS_LIMITS = tuple((name, 24, 36) for name in ("raw_customers", "raw_orders", "raw_payments"))
+
+
+def raw_source_freshness_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freshness of the raw shop tables, read with the columns that they have."""
+    tables = {name: spark.read.parquet(f"{source_dir}/{name}.parquet") for name, _, _ in SHOP_FRESHNESS_LIMITS}
+    return source_freshness(tables, SHOP_FRESHNESS_LIMITS, now=runs.NOW)
+
+
 def source_freshness_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Freshness of the git sources against their warn and error limits."""
     tables = {name: read_source(spark, name, source_dir) for name, _, _ in FRESHNESS_LIMITS}
