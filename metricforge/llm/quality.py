@@ -9,10 +9,10 @@ verdict. All of it runs in Spark's own expressions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 from functools import partial
+from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +21,11 @@ from metricforge.session import ensure_checkpoint_dir
 
 #: Characters that count as symbols.
 SYMBOLS = "#*$%&|<>"
+#: Ratios are summed as whole millionths, so that every order of adding gives the same score.
+MILLION = 1_000_000
+#: Lines with a larger share than one in so many count once; no more than so many
+#: lines can have one.
+COMMON = 1_000_000
 #: Fewest draws from the raw corpus that smooth the target.
 SMOOTHING = 1 << 14
 #: Most trusted documents that the target is estimated from.
@@ -75,59 +80,68 @@ def _lines(text: Column, n: int) -> Column:
         full, lambda _, i: F.array_join(F.slice(full, i + 1, F.lit(n)), "\n")))
 
 
-def _lookup(values: Sequence[float]):
-    """A function from a column with a place to the value at it.
+def _grams(text: Column, n: int) -> Column:
+    """A text's n-grams, each hashed to one of 2^32 buckets."""
+    runs = words(text) if n == 1 else _ngrams(F.transform(words(text), lambda w: F.xxhash64(w)), n)
+    return F.transform(runs, lambda g: F.hash(g))
 
-    The values travel with the plan as two bytes each: UTF-8 characters whose code
-    points number 1,920 steps from the lowest to the highest value.
-    """
-    values = np.asarray(values, float)
-    low, step = float(values.min()), float(np.ptp(values)) / 1919 or 1.0
-    steps = np.rint((values - low) / step).astype("<u4") + 0x80
-    table = F.lit(steps.tobytes().decode("utf-32-le").encode())
-    return lambda place: F.lit(low) + step * (F.ascii(F.substring(table, 2 * place + 1, F.lit(2)).cast("string")) - 0x80)
+
+class Ratios(NamedTuple):
+    """Log ratios in millionths: ``table`` has the ``gram`` and ``ratio`` of the
+    trusted texts' n-grams, ``other`` is that of every n-gram they lack."""
+
+    table: DataFrame
+    other: int
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, n: int = 1, buckets: int | None = None,
-               max_trusted: int = MAX_TRUSTED, text: str = "text", key: str = "doc_id") -> np.ndarray:
-    """For each hash bucket, log of its share in trusted texts over its share
+def log_ratios(docs: DataFrame, trusted: DataFrame, n: int = 1, smoothing: int = SMOOTHING,
+               max_trusted: int = MAX_TRUSTED, text: str = "text", key: str = "doc_id") -> Ratios:
+    """For each hashed n-gram, log of its share in trusted texts over its share
     in all texts.
 
-    All of ``docs`` are counted, each different line once: many copies or near
-    copies of a text don't make its words common. ``trusted`` names the target's
+    All of ``docs`` are counted. A line that makes up more than one in ``COMMON``
+    counts once, however often it occurs: many copies or near copies of a text don't
+    make its words common. ``trusted`` names the target's
     documents by ``key``; of more than ``max_trusted``, those with the smallest
-    hashed ids are used. There are at least as many buckets as different n-grams
-    unless ``buckets`` says otherwise, so that rare and new words seldom share
-    one with trusted words. The target is smoothed with as many draws from the
-    raw corpus as it has n-grams, and no fewer than ``SMOOTHING`` (or the number
-    of buckets, if that is smaller): few trusted texts judge mildly, and none not
-    at all.
+    hashed ids are used. All n-grams that they lack get the same ratio, so the
+    others alone are counted one by one, and the table's size depends on the
+    trusted texts, not on the corpus. The target is smoothed with as many draws
+    from the raw corpus as it has n-grams, and no fewer than ``smoothing``: few
+    trusted texts judge mildly, and none not at all.
     """
-    ids = (trusted.select(key).where(F.col(key).isNotNull()).distinct()
-           .orderBy(F.xxhash64(key), key).limit(max_trusted).withColumn("is_target", F.lit(1)))
-    grams = words(F.col("line"))
-    if n > 1:
-        begun = F.size(words(F.substring_index("line", "\n", 1)))
-        grams = F.slice(_ngrams(F.transform(grams, lambda w: F.xxhash64(w)), n), F.lit(1), begun)
-    lines = (docs.select(F.col(key).alias(key), F.col(text).alias("text")).join(F.broadcast(ids), key, "left")
-             .select("is_target", F.explode(_lines(F.col("text"), n)).alias("line"))
-             .groupBy("line").agg(F.max("is_target").alias("is_target")))
     ensure_checkpoint_dir(docs.sparkSession)
-    counts = (lines.select("is_target", F.explode(grams).alias("gram")).groupBy(F.xxhash64("gram").alias("gram"))
-              .agg(F.count("*").alias("raw"), F.count("is_target").alias("target"))).checkpoint()
-    buckets = buckets or 1 << max(counts.count() - 1, 0).bit_length()
-    sums = (counts.groupBy(F.pmod("gram", F.lit(buckets)).cast("int").alias("bucket"))
-            .agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))).toArrow()
-    bucket, raw, target = (sums[c].to_numpy() for c in ("bucket", "raw", "target"))
-    draws = max(target.sum(), min(buckets, SMOOTHING))
+    ids = (trusted.select(key).where(F.col(key).isNotNull()).distinct()
+           .orderBy(F.xxhash64(key), key).limit(max_trusted))
+    texts = docs.select(F.col(key).alias(key), F.col(text).alias("text"))
+    labelled = texts.join(F.broadcast(ids), key, "left_semi")
+    times = (texts.select(F.explode(_lines(F.col("text"), n)).alias("line")).groupBy(F.xxhash64("line").alias("common"))
+             .agg(F.count("*").alias("times"))).checkpoint()
+    lines = times.agg(F.sum("times")).first()[0] or 0
+    common = F.broadcast(times.where((F.col("times") > 1) & (F.col("times") > lines / COMMON)))
+    grams = _grams(F.col("line"), n)
+    if n > 1:  # the runs that begin in the first of the joined lines
+        grams = F.slice(grams, F.lit(1), F.size(words(F.substring_index("line", "\n", 1))))
+
+    def each_gram(some: DataFrame) -> DataFrame:
+        return (some.select(F.explode(_lines(F.col("text"), n)).alias("line"))
+                .select(F.xxhash64("line").alias("common"), grams.alias("grams"))
+                .join(common, "common", "left").select("times", F.explode("grams").alias("gram")))
+
+    once = (F.count_if(F.col("times").isNull()) + F.round(F.coalesce(F.sum(1 / F.col("times")), F.lit(0.0)), 3))
+    target = each_gram(labelled).groupBy("gram").agg(once.alias("target")).checkpoint()
+    known = F.broadcast(target.withColumnRenamed("gram", "known"))
+    counts = (each_gram(texts).join(known, F.col("gram") == F.col("known"), "left")
+              .groupBy("known", "target").agg(once.alias("raw"))).checkpoint()
+    all_raw, all_target = (x or 0.0 for x in counts.agg(F.sum("raw"), F.sum("target")).first())
+    draws = max(all_target, smoothing)
+    share = F.col("target") * F.lit(all_raw) / F.col("raw")
+    ratio = F.log((share + draws) / F.lit(all_target + draws))
+    table = counts.where("known IS NOT NULL").select(F.col("known").alias("gram"), F.round(MILLION * ratio).cast("long").alias("ratio"))
     # An n-gram that no text has is as new to the target as one that only other texts have.
-    out = np.full(buckets, np.log(draws / (target.sum() + draws)))
-    share = raw / max(raw.sum(), 1)
-    out[bucket] = np.log((target / share + draws) / (target.sum() + draws))
-    return out
+    return Ratios(table, round(MILLION * math.log(draws / (all_target + draws))))
 
 
-def judge_quality(docs: DataFrame, ratios: Sequence[float], n: int = 1, threshold: float = THRESHOLD, min_words: int = 20,
+def judge_quality(docs: DataFrame, ratios: Ratios, n: int = 1, threshold: float = THRESHOLD, min_words: int = 20,
                   max_repeated: int = 30, text: str = "text", out: str = "quality") -> DataFrame:
     """``docs`` with a struct column ``out`` of counts, score and verdict.
 
@@ -135,29 +149,30 @@ def judge_quality(docs: DataFrame, ratios: Sequence[float], n: int = 1, threshol
     ``n_dup_lines`` (lines with a word that equal an earlier one),
     ``n_repeat_words`` (words in runs of eight that occur twice or more),
     ``base_failed`` (fewer than ``min_words`` words, or over ``max_repeated``
-    percent repeated), ``score`` and ``kept``. A null text counts as empty:
-    zero counts, score 0, rejected by the base rules. Repeated rows get equal
-    results; a column named like ``out`` is replaced.
+    percent repeated), ``kept`` and ``score``, the mean log ratio. A null text
+    counts as empty: zero counts, score 0, rejected by the base rules. Repeated
+    rows get equal results; a column named like ``out`` is replaced. Only sums of
+    ratios travel to the documents, which are matched by hashes of the whole row.
     """
     keep = [c for c in docs.columns if c.lower() != out.lower()]
-    w, h = fresh_name("words", docs.columns), fresh_name("hashes", docs.columns)
+    w, h, a, b = (fresh_name(x, docs.columns) for x in ("words", "hashes", "row_hash", "row_hash2"))
     body = F.coalesce(F.col(text), F.lit(""))
-    ratio = _lookup(ratios)
+    hashed = [F.xxhash64(*keep).alias(a), F.xxhash64(F.lit(1), *keep).alias(b)]
+    scores = (docs.select(*hashed, _grams(F.col(text), n).alias("grams")).select(a, b, F.explode("grams").alias("gram"))
+              .join(F.broadcast(ratios.table), "gram", "left").groupBy(a, b)
+              .agg((F.sum(F.coalesce("ratio", F.lit(ratios.other))) / F.count("*") / MILLION).alias("score")))
     symbols = sum((F.octet_length(body) - F.octet_length(F.replace(body, F.lit(c), F.lit(""))) for c in SYMBOLS), F.lit(0))
     lines = F.filter(F.split(body, "\n"), lambda x: F.length(F.btrim(x, F.lit(" \t\n\x0b\x0c\r"))) > 0)
-    grams = _ngrams(F.col(h), n)
-    if n > 1:
-        grams = F.transform(grams, lambda g: F.xxhash64(g))
-    score = F.aggregate(grams, F.lit(0.0), lambda t, g: t + ratio(F.pmod(g, F.lit(len(ratios))).cast("int")))
-    return (docs.select(*keep, words(F.col(text)).alias(w))
-            .select(*keep, w, F.transform(w, lambda x: F.xxhash64(x)).alias(h))
-            .select(*keep, F.struct(
-                F.size(w).cast("long").alias("n_words"),
-                F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
-                symbols.cast("long").alias("n_symbols"),
-                _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-                _let(_ngrams(F.col(h), 8), lambda r: _covered(r, 8)).cast("long").alias("n_repeat_words"),
-                (score / F.greatest(F.size(h) - (n - 1), F.lit(1))).alias("score")).alias(out))
-            .withColumn(out, F.col(out).withField("base_failed", (F.col(f"{out}.n_words") < min_words) | (
-                100 * F.col(f"{out}.n_repeat_words") > max_repeated * F.col(f"{out}.n_words"))))
-            .withColumn(out, F.col(out).withField("kept", ~F.col(f"{out}.base_failed") & (F.col(f"{out}.score") >= threshold))))
+    counted = (docs.select(*keep, *hashed, words(F.col(text)).alias(w))
+               .select(*keep, a, b, w, F.transform(w, lambda x: F.xxhash64(x)).alias(h))
+               .select(*keep, a, b, F.struct(
+                   F.size(w).cast("long").alias("n_words"),
+                   F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
+                   symbols.cast("long").alias("n_symbols"),
+                   _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+                   _let(_ngrams(F.col(h), 8), lambda r: _covered(r, 8)).cast("long").alias("n_repeat_words")).alias(out)))
+    failed = (F.col(f"{out}.n_words") < min_words) | (100 * F.col(f"{out}.n_repeat_words") > max_repeated * F.col(f"{out}.n_words"))
+    score = F.coalesce(scores["score"], F.lit(0.0))
+    judged = F.col(out).withField("base_failed", failed).withField("kept", ~failed & (score >= threshold)).withField("score", score)
+    return (counted.join(scores, [a, b], "left")
+            .select(*[F.col(c) for c in keep], judged.alias(out)))

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricforge.llm.decontaminate import find_leaks
+from metricforge.llm.html_extract import extract_pages
 from metricforge.llm.licenses import scan_licenses
 from metricforge.llm.mixing import mix_sources
 from metricforge.llm.quality import judge_quality, log_ratios
+from metricforge.llm.resample import resample
 from metricforge.llm.sharding import shard_documents, text_size
 from metricforge.llm.simhash import near_duplicates
 from metricforge.llm.token_output import new_folder, read_tokens, write_tokens
@@ -78,7 +80,8 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Base counts, score and verdict of every document."""
     docs = table(spark, source_dir, "documents").select("doc_id", "text")
     ratios = log_ratios(docs, trusted_documents(spark, source_dir))
-    return judge_quality(docs, ratios).select("doc_id", "quality.*")
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
+    return judge_quality(docs, ratios).select("doc_id", *[f"quality.{c}" for c in counts])
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,6 +95,16 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return filter_urls(table(spark, source_dir, "pages"), URL_RULES)
 
 
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_pages(table(spark, source_dir, "pages"))
+
+
+def benchmark_like_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A quarter of the documents of some length, drawn to resemble the benchmark."""
+    return resample(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
 def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Writes the token ids of ``docs`` and describes every document as read
     back from the files. ``tokenizer_dir`` defaults to TOKENIZER_DIR."""

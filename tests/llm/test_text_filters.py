@@ -32,8 +32,8 @@ def test_quality_counts_and_verdicts(spark, make_docs, prose):
     repeated = [(200, "\n".join([line] * 5)), (201, prose(1, 60) + "\n" + line + "\nx\n" + line)]
     docs = make_docs(good + junk + repeated)
     trusted = spark.createDataFrame([(i,) for i in range(0, 40, 2)] + [(None,)], "doc_id long")
-    buckets = 1 << 10  # a small corpus needs little smoothing
-    rows = judge_quality(docs, log_ratios(docs, trusted, buckets=buckets)).collect()
+    smoothing = 1 << 10  # a small corpus needs little
+    rows = judge_quality(docs, log_ratios(docs, trusted, smoothing=smoothing)).collect()
     assert len(rows) == docs.count()
     for r in rows:
         q = r.quality
@@ -43,7 +43,8 @@ def test_quality_counts_and_verdicts(spark, make_docs, prose):
     for n in (2, 3):
         assert judge_quality(docs, log_ratios(docs, trusted, n), n).where("doc_id < 40 AND NOT quality.kept").count() == 0
     empty = make_docs([], odd=False)
-    assert set(log_ratios(empty, trusted)) == {0.0} and judge_quality(empty, [0.0]).count() == 0
+    none = log_ratios(empty, trusted)
+    assert (none.table.count(), none.other) == (0, 0) and judge_quality(empty, none).count() == 0
 
 
 def test_quality_keeps_clean_texts_with_many_copies(spark, make_docs, prose):
@@ -52,9 +53,12 @@ def test_quality_keeps_clean_texts_with_many_copies(spark, make_docs, prose):
     copies = [(1000 + i, hot) for i in range(300)] + [(2000 + i, f"{hot}\n{prose(i, 3)}") for i in range(300)]
     docs = make_docs(good + copies)
     trusted = spark.createDataFrame([(i,) for i in range(0, 40, 2)], "doc_id long")
-    for n in (1, 2):
-        ratios = log_ratios(docs, trusted, n, buckets=1 << 10)
-        assert judge_quality(docs, ratios, n).where("doc_id >= 1000 AND NOT quality.kept").count() == 0
+    ratios = log_ratios(docs, trusted, smoothing=1 << 10)
+    assert judge_quality(docs, ratios).where("doc_id >= 1000 AND NOT quality.kept").count() == 0
+    for n in (1, 2):  # exact copies change no score
+        some = [judge_quality(d, log_ratios(d, trusted, n, smoothing=1), n).where("doc_id <= 1000").select("doc_id", "quality.score")
+                for d in (make_docs(good + copies[:300]), make_docs(good + copies[:1]))]
+        assert sorted(some[0].collect()) == sorted(some[1].collect())
 
 
 def test_quality_rejects_random_strings(spark, make_docs, prose):
@@ -80,6 +84,13 @@ def test_leaks_with_edits_and_clean_documents(spark, make_docs, prose):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark, make_docs, prose):
+    benchmark = spark.createDataFrame([(1, "Who wrote the red book?"), (2, "red book?"), (3, "the red book")], "item_id long, text string")
+    docs = make_docs([(1, f"{prose(1, 40)} who wrote\nthe RED book? {prose(2, 9)}"), (2, "who wrote the red books?"), (3, "the red bookshop")])
+    assert sorted((r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()) == [(1, 1)]
+    assert drop_leaks(docs, benchmark).where("doc_id = 1").isEmpty()
+
+
 def test_leaks_of_runs_that_begin_anywhere(spark, make_docs, prose):
     item = prose(77, 90)
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
@@ -149,6 +160,12 @@ def test_secrets_on_unseen_documents(make_docs, prose):
     assert {(r.doc_id, r.secret_sha256) for r in got if r.doc_id < 900} == {(i, hashlib.sha256(key(i).encode()).hexdigest()) for i in range(60)}
 
 
+def test_no_labelled_findings_find_no_secrets(make_docs):
+    docs = make_docs([], odd=False)
+    forest = train_secret_forest(find_candidates(docs).withColumn("is_secret", F.lit(1)))
+    assert forest is None and scan_secrets(make_docs([(1, "password=hunter2!")]), forest).count() == 0
+
+
 def test_short_values_of_named_secrets_are_candidates(make_docs):
     # Made-up passwords.
     rows = [(1, "login with password=hunter2! today"), (2, 'PASSWORD: "Tr0ub4dor".'), (3, '{"api_key": "k3y-99"}'), (4, "the password is short: see below")]
