@@ -75,16 +75,17 @@ def upsert_increment(spark: SparkSession, source: DataFrame, path: str, key: str
         if table_exists(spark, path):
             return current_rows(spark, path, key, loaded_at).select(*source.columns)
         return spark.createDataFrame([], source.schema)
-    stored = upsert_table(spark, path, updates, key, loaded_at)
+    stored = upsert_table(spark, path, updates, key, loaded_at, batch=f"loaded after {cutoff}")
     record_cutoff(spark, state_path, newest)
     return stored
 
 
 def apply_updates(spark: SparkSession, path: str, updates: DataFrame, key: str,
-                  loaded_at: str = "_loaded_at") -> DataFrame:
+                  loaded_at: str = "_loaded_at", batch: str | None = None) -> DataFrame:
     """Upsert a batch of updates (any order, repeats allowed) into the
-    current-state table at ``path``; re-applying them changes nothing."""
-    return upsert_table(spark, path, updates, key, loaded_at)
+    current-state table at ``path``; re-applying them under their name ``batch``
+    changes nothing."""
+    return upsert_table(spark, path, updates, key, loaded_at, batch)
 
 
 # ---------------------------------------------------------------------------
@@ -268,12 +269,34 @@ def apply_retention(df: DataFrame, loaded_at: str = "_loaded_at", days: int = 36
     return df.where(F.col(loaded_at) >= F.lit(retention_cutoff(as_of, days)))
 
 
+LOAD_DAY = "load_day"
+
+
+def store_by_load_day(df: DataFrame, path: str, loaded_at: str = "_loaded_at") -> None:
+    """Append rows to a raw table kept in one folder for each day of loading."""
+    df.withColumn(LOAD_DAY, F.to_date(loaded_at)).write.mode("append").partitionBy(LOAD_DAY).parquet(path)
+
+
 def purge_expired(spark: SparkSession, path: str, loaded_at: str = "_loaded_at",
                   days: int = 365, *, as_of=None) -> DataFrame:
-    """Delete rows loaded before the retention period from the stored table
-    at ``path`` (rewritten from a checkpoint of the kept rows)."""
-    kept = apply_retention(spark.read.parquet(path), loaded_at, days, as_of=as_of)
-    ensure_checkpoint_dir(spark)
-    frozen = kept.checkpoint(eager=True)
-    frozen.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Delete rows loaded before the retention period from the table that
+    :func:`store_by_load_day` keeps at ``path``, and return the rest.
+
+    Days that have expired as a whole are replaced by an empty file each; only the
+    day in which the period begins is rewritten, if it holds expired rows. Kept days
+    aren't touched, so a purge costs what it deletes, and one that stops is finished
+    by the next.
+    """
+    as_of = as_of if as_of is not None else dt.datetime.now(tz=runs.UTC)
+    cutoff = retention_cutoff(as_of, days)
+    table = spark.read.parquet(path)
+    rows = table.drop(LOAD_DAY)
+    expired = table.where((F.col(LOAD_DAY) <= F.lit(cutoff.date())) & (F.col(loaded_at) < F.lit(cutoff)))
+    for (day,) in expired.select(LOAD_DAY).distinct().collect():  # one row for each day to purge
+        folder = f"{path.rstrip('/')}/{LOAD_DAY}={day}"
+        kept = spark.createDataFrame([], rows.schema)
+        if day == cutoff.date():
+            ensure_checkpoint_dir(spark)
+            kept = table.where((F.col(LOAD_DAY) == F.lit(day)) & (F.col(loaded_at) >= F.lit(cutoff))).drop(LOAD_DAY).checkpoint()
+        kept.write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(path).drop(LOAD_DAY)

@@ -249,7 +249,7 @@ def order_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
     quarantined rows in two tables and the counts per reason in a third;
     return all tagged rows as stored."""
     from metricforge.session import ensure_checkpoint_dir, table_path
-    from metricforge.sources.files import write_table
+    from metricforge.sources.files import read_table, write_table
 
     tagged = quarantine_reasons(read_source(spark, "raw_orders", source_dir),
                                 read_source(spark, "raw_customers", source_dir))
@@ -262,4 +262,4 @@ def order_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = (frozen.select(F.explode("reasons").alias("reason")).groupBy("reason")
               .agg(F.count(F.lit(1)).alias("rows")))
     write_table(counts, table_path(spark, "orders_quarantine_counts", source_dir))
-    return spark.read.parquet(clean_path).unionByName(spark.read.parquet(bad_path))
+    return read_table(spark, clean_path).unionByName(read_table(spark, bad_path))

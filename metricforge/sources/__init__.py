@@ -5,6 +5,7 @@ from metricforge.sources.files import (
     load_csv,
     publish_view,
     read_stored,
+    read_table,
     replace_partitions,
     write_partitioned,
     write_table,
@@ -12,6 +13,6 @@ from metricforge.sources.files import (
 from metricforge.sources.schemas import SOURCE_SCHEMAS
 
 __all__ = [
-    "Catalog", "read_source", "table_name", "load_csv", "publish_view", "read_stored",
+    "Catalog", "read_source", "table_name", "load_csv", "publish_view", "read_stored", "read_table",
     "replace_partitions", "write_partitioned", "write_table", "SOURCE_SCHEMAS",
 ]

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from metricforge.sources.versions import current_version, next_version
+
 
 def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read headed CSV with a declared schema.
@@ -35,13 +37,14 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Replace a stored Parquet table in full."""
-    df.write.mode("overwrite").parquet(path)
+    """Replace a stored Parquet table in full, in one step: a stopped write leaves
+    the old rows readable (see :mod:`metricforge.sources.versions`)."""
+    df.write.parquet(next_version(df.sparkSession, path))
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: str,
                       cluster_by: list[str] | None = None, spread_by: list[str] | None = None) -> None:
-    """Replace a table stored in one folder per value of ``partition_by``,
+    """Replace, in one step, a table stored in one folder per value of ``partition_by``,
     rows clustered by ``cluster_by`` inside each file.
 
     Rows are range-partitioned on (partition, cluster, spread) keys, so each
@@ -55,9 +58,8 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str,
     (
         df.repartitionByRange(n, *[F.col(k) for k in keys])
         .sortWithinPartitions(*keys)
-        .write.mode("overwrite")
-        .partitionBy(partition_by)
-        .parquet(path)
+        .write.partitionBy(partition_by)
+        .parquet(next_version(df.sparkSession, path))
     )
 
 
@@ -71,7 +73,12 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
      .partitionBy(*partition_by).parquet(path))
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table at ``path`` as last written in full (or any other Parquet folder)."""
+    return spark.read.parquet(current_version(spark, path) or path)
+
+
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a stored table back with its schema and in its column order
+    """:func:`read_table` with the table's schema and in its column order
     (partition columns come back from folder names)."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(current_version(spark, path) or path).select(*schema.fieldNames())

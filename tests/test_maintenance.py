@@ -4,7 +4,7 @@ import datetime as dt
 import tempfile
 from pathlib import Path
 
-from metricforge.operators.upsert import compact_table, upsert_table
+from metricforge.operators.upsert import compact_table, table_exists, table_parts, upsert_table
 from metricforge.plans import maintenance as M
 from metricforge.plans.monitoring import daily_team_totals, refresh_daily_totals, store_daily_totals
 
@@ -215,3 +215,41 @@ def test_weeks_without_a_known_outcome_have_no_failed_share(spark):
                                "service string, committed_at timestamp, deployed_at timestamp, failed boolean")
     got = {r.service: (r.deployments, r.failed_share, r.median_lead_hours) for r in weekly_deployments(df).collect()}
     assert got == {"s": (1, None, 24.0), "t": (2, 1.0, 24.0)}
+
+
+VERSIONED = "k string, v string, _loaded_at timestamp"
+
+
+def test_a_replayed_batch_does_not_win_over_a_later_one(spark):
+    path = fresh_dir() + "/t"
+    batch = {n: spark.createDataFrame([("a", n, ts(1)), (n, n, ts(1))], VERSIONED) for n in ("A", "B")}
+    for n in ("A", "B", "A"):
+        out = upsert_table(spark, path, batch[n], "k", "_loaded_at", batch=n)
+    assert {r.k: r.v for r in out.collect()} == {"a": "B", "A": "A", "B": "B"} and len(table_parts(spark, path)) == 2
+
+
+def test_readers_open_few_parts_however_many_batches(spark):
+    path = fresh_dir() + "/t"
+    for i in range(18):
+        out = upsert_table(spark, path, spark.createDataFrame([("hot", str(i), ts(1)), (f"k{i}", "x", ts(1))], VERSIONED), "k", "_loaded_at", batch=str(i))
+    assert len(table_parts(spark, path)) <= 6
+    out = upsert_table(spark, path, spark.createDataFrame([("hot", "0", ts(1))], VERSIONED), "k", "_loaded_at", batch="0")  # merged long ago
+    assert out.count() == 19 and out.where("k = 'hot'").first().v == "17"
+
+
+def test_upsert_after_an_empty_batch_and_a_stopped_first_write(spark):
+    path = fresh_dir() + "/t"
+    (Path(path) / "__file=half" / "_temporary").mkdir(parents=True)
+    assert not table_exists(spark, path)
+    assert upsert_table(spark, path, spark.createDataFrame([], VERSIONED), "k", "_loaded_at").count() == 0
+    assert upsert_table(spark, path, spark.createDataFrame([("a", "1", ts(1))], VERSIONED), "k", "_loaded_at").count() == 1
+
+
+def test_purge_leaves_kept_days_alone(spark):
+    path = fresh_dir() + "/t"
+    M.store_by_load_day(spark.createDataFrame([("a", "1", ts(1)), ("b", "2", ts(2, 5)), ("b", "2", ts(2, 5)), ("c", "2", ts(2, 7)), ("d", "3", ts(3))], VERSIONED), path)
+    kept = {p: p.stat().st_mtime_ns for p in Path(path).glob("load_day=2024-06-03/*.parquet")}
+    for _ in range(2):
+        out = M.purge_expired(spark, path, days=1, as_of=ts(3, 6))
+        assert sorted(r.k for r in out.collect()) == ["c", "d"] and out.columns == ["k", "v", "_loaded_at"]
+    assert kept == {p: p.stat().st_mtime_ns for p in Path(path).glob("load_day=2024-06-03/*.parquet")}

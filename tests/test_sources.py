@@ -1,6 +1,7 @@
 """Sources and sinks round trips: CSV with NULL text and short rows,
 partitioned tables with a NULL partition, partition replacement, views."""
 
+import pytest
 import datetime as dt
 import tempfile
 from decimal import Decimal
@@ -60,6 +61,7 @@ def test_publish_view_and_stamp(spark):
 
 def test_types_that_all_values_of_a_csv_column_fit(spark, tmp_path):
     from metricforge.plans.seeds import load_seeds
+    from metricforge.sources.files import read_table
 
     (tmp_path / "s.csv").write_text(
         "customer_id,n,amount,odd,flag,day,note,none,tail\n"
@@ -70,7 +72,7 @@ def test_types_that_all_values_of_a_csv_column_fit(spark, tmp_path):
     assert {r.column_name: (r.kind, r.n_rows, r.n_nulls) for r in report} == {
         "customer_id": ("text", 3, 1), "n": ("number", 3, 0), "amount": ("number", 3, 1), "odd": ("text", 3, 0), "flag": ("boolean", 3, 0),
         "day": ("date", 3, 1), "note": ("text", 3, 1), "none": ("text", 3, 3), "tail": ("text", 3, 2)}
-    stored = spark.read.parquet(str(tmp_path / "out" / "s"))
+    stored = read_table(spark, str(tmp_path / "out" / "s"))
     assert dict(stored.dtypes)["amount"] == "decimal(5,3)" and dict(stored.dtypes)["n"] == "bigint"
     assert {(r.customer_id, r.n, r.note) for r in stored.collect()} == {("007", 1, 'a, "b"\nc'), ("008", -20, ""), (None, 3, None)}
 
@@ -80,3 +82,17 @@ def test_a_day_that_does_not_exist_makes_its_column_text(spark):
 
     rows = spark.createDataFrame([("2024-02-30", "1e3"), ("2024-01-01", "5")], "day string, n string")
     assert [(t.kind, t.sql_type) for t in infer_types(rows)] == [("text", "string"), ("number", "double")]
+
+
+def test_a_stopped_write_leaves_the_old_table_readable(spark, tmp_path):
+    from metricforge.sources.files import read_table, write_table
+    from metricforge.sources.versions import old_versions
+
+    path = str(tmp_path / "t")
+    write_table(spark.range(3), path)
+    fails = spark.range(5).selectExpr("assert_true(id < 4)", "id")
+    with pytest.raises(Exception):
+        write_table(fails, path)
+    assert read_table(spark, path).count() == 3
+    write_table(spark.range(7), path)
+    assert read_table(spark, path).count() == 7 and f"{path}/version-1" in old_versions(spark, path)
