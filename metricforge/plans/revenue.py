@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metricforge.functions.dates import fiscal_quarter
-from metricforge.operators.asof import as_of_join
+from metricforge.functions.dates import fiscal_quarter, month_start
+from metricforge.operators.asof import as_of_join, version_spans
 from metricforge.operators.latest import latest_per_key
 from metricforge.plans import runs
 from metricforge.plans.customers import order_amount_usd, value_segment
@@ -67,6 +67,82 @@ def projection_backtest(orders: DataFrame, cutoff: dt.date, end: dt.date) -> Dat
                  F.avg(F.abs(F.col("projected") - F.col("actual").cast("double"))).alias("mean_abs_error")))
 
 
+def revenue_bridge(orders: DataFrame) -> DataFrame:
+    """Per fiscal quarter with completed orders: the spend of the quarter before, what
+    new, returning, growing, shrinking and lost customers changed, and the spend now.
+
+    Each customer and quarter is one row, seen twice: as the present of its own
+    quarter and as the past of the next one. Windows only cover a customer's quarters.
+    """
+    bought = current_orders(orders).where((F.col("status") == "completed") & F.col("customer_id").isNotNull())
+    quarter = F.year("order_date") * 4 + F.quarter("order_date")
+    spent = (bought.groupBy("customer_id", quarter.alias("quarter"))
+             .agg(F.sum("amount_usd").cast(MONEY38).alias("usd"), F.min(fiscal_quarter(F.col("order_date"))).alias("label")))
+    w = Window.partitionBy("customer_id").orderBy("quarter")
+    zero = F.lit(0).cast(MONEY38)
+    spent = spent.select("quarter", "label", "usd", F.lag("quarter").over(w).alias("last"), F.lag("usd").over(w).alias("last_usd"),
+                         F.lead("quarter").over(w).alias("next"))
+    stayed = F.col("last") == F.col("quarter") - 1
+    change = F.when(stayed, F.col("usd") - F.col("last_usd"))
+    now = spent.select("quarter", "label", F.when(stayed, F.col("last_usd")).alias("opening"), F.col("usd").alias("closing"),
+                       F.when(F.col("last").isNull(), F.col("usd")).alias("new"), F.when(~stayed, F.col("usd")).alias("returning"),
+                       F.when(change > 0, change).alias("growth"), F.when(change < 0, change).alias("decline"),
+                       F.lit(None).cast(MONEY38).alias("lost"))
+    gone = spent.where(F.col("next").isNull() | (F.col("next") > F.col("quarter") + 1))
+    none = {c: F.lit(None).cast(MONEY38) for c in ("closing", "new", "returning", "growth", "decline")}
+    lost = gone.select((F.col("quarter") + 1).alias("quarter"), F.lit(None).cast("string").alias("label"), F.col("usd").alias("opening"),
+                       *[c.alias(n) for n, c in none.items()], (-F.col("usd")).cast(MONEY38).alias("lost"))
+    money = ("opening", "new", "returning", "growth", "decline", "lost", "closing")
+    return (now.unionByName(lost).groupBy("quarter")
+            .agg(F.min("label").alias("fiscal_quarter"), *[F.coalesce(F.sum(c).cast(MONEY38), zero).alias(f"{c}_usd") for c in money],
+                 *[F.count(c).alias(f"{c}_customers") for c in ("new", "returning", "lost")])
+            .where(F.col("fiscal_quarter").isNotNull()).drop("quarter"))
+
+
+def revenue_restatement(orders: DataFrame, first_run: dt.date, last_run: dt.date, run_hour: int = 6,
+                        lookback_days: int = 90) -> DataFrame:
+    """What each monthly run reported for every order month before it, the change since
+    the run before, and the part of that change which a recalculation of the last
+    ``lookback_days`` leaves out.
+
+    Runs take place at ``run_hour`` UTC on the first of each month and know the rows
+    loaded before. An order's version enters the books at the first run that knows it
+    and leaves them at the first that knows a newer one, so all runs come out of one
+    pass over these two events, and running sums only see a month's runs.
+    """
+    def first_run_after(t):
+        return F.add_months(month_start(t - F.expr(f"INTERVAL {run_hour} HOURS")), 1)
+
+    zero = F.lit(0).cast(MONEY38)
+    priced = orders.select("order_id", "_loaded_at", "order_date", (F.col("status") == "completed").alias("counts"),
+                           order_amount_usd().cast(MONEY38).alias("usd"))
+    versions = version_spans(priced, ["order_id"], "_loaded_at")
+    enters, leaves = first_run_after(F.col("__from")), first_run_after(F.col("__until"))
+    events = F.array(F.struct(enters.alias("run_date"), F.lit(1).alias("sign")), F.struct(leaves.alias("run_date"), F.lit(-1).alias("sign")))
+    first = F.greatest(F.col("e.run_date"), F.lit(first_run))
+    known = (versions.where("counts AND (__until IS NULL OR __from < __until)").select("order_date", "usd", F.explode(events).alias("e"))
+             .where(F.col("e.run_date") <= F.lit(last_run))
+             .select(month_start(F.col("order_date")).alias("order_month"), first.alias("run_date"), F.col("e.sign").alias("orders"),
+                     (F.col("usd") * F.col("e.sign")).cast(MONEY38).alias("usd"),
+                     (F.datediff(first, "order_date") > lookback_days).alias("old")))
+    changes = known.groupBy("order_month", "run_date").agg(
+        F.sum("orders").alias("orders"), F.sum("usd").cast(MONEY38).alias("usd"),
+        F.coalesce(F.sum(F.when(F.col("old"), F.col("usd"))).cast(MONEY38), zero).alias("missed"))
+    months = orders.select(month_start(F.col("order_date")).alias("order_month")).where("order_month IS NOT NULL").distinct()
+    runs_of = F.explode(F.sequence(F.lit(first_run), F.lit(last_run), F.expr("INTERVAL 1 MONTH")))
+    calendar = months.select("order_month", runs_of.alias("run_date"))
+    w = Window.partitionBy("order_month").orderBy("run_date")
+    usd, missed = F.coalesce("usd", zero), F.coalesce("missed", zero)
+    reported = calendar.join(changes, ["order_month", "run_date"], "left").select(
+        "order_month", "run_date", F.coalesce(F.sum("orders").over(w), F.lit(0)).alias("completed_orders"),
+        F.sum(usd).over(w).cast(MONEY38).alias("revenue_usd"), usd.alias("change"), missed.alias("missed"))
+    begins = F.greatest(F.add_months("order_month", 1), F.lit(first_run))
+    later = F.col("run_date") > begins
+    return reported.where(F.col("run_date") >= begins).select(
+        "order_month", "run_date", "completed_orders", "revenue_usd", F.when(later, F.col("change")).alias("change_usd"),
+        F.when(later, F.col("missed")).alias("missed_usd"))
+
+
 def tier_revenue_at_order_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Completed revenue per fiscal quarter by the tier held when ordering."""
     return tier_revenue_at_order(read_source(spark, "raw_orders", source_dir),
@@ -77,3 +153,13 @@ def projection_backtest_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Last year's projections of annual spend against the year that followed."""
     end = runs.AS_OF
     return projection_backtest(read_source(spark, "raw_orders", source_dir), runs.year_before(runs.METRICS_AS_OF), end)
+
+
+def revenue_bridge_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each fiscal quarter's change in revenue by customer movement."""
+    return revenue_bridge(read_source(spark, "raw_orders", source_dir))
+
+
+def revenue_restatement_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each month's revenue changed from one monthly run to the next."""
+    return revenue_restatement(read_source(spark, "raw_orders", source_dir), runs.FIRST_MONTHLY_RUN, runs.AS_OF.replace(day=1))

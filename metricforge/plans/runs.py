@@ -24,6 +24,9 @@ BACKFILL_FIRST, BACKFILL_LAST = METRICS_AS_OF.replace(day=1), METRICS_AS_OF
 # Cutoff of the previous incremental run (loads before it are already merged).
 PREVIOUS_CUTOFF = dt.datetime.combine(BACKFILL_FIRST, dt.time(), tzinfo=UTC)
 
+# The first monthly run on record: a month after the shop opened.
+FIRST_MONTHLY_RUN = dt.date(2021, 5, 1)
+
 
 def year_before(last: dt.date) -> dt.date:
     """The first day of the twelve months that end with ``last``."""
