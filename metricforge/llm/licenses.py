@@ -13,6 +13,8 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,9 +28,8 @@ _BSD = """Redistribution and use in source and binary forms, with or without mod
     list of conditions and the following disclaimer in the documentation and/or other materials provided with the
     distribution. {} """
 _BSD_DISCLAIMER = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS {AS IS} AND ANY EXPRESS OR IMPLIED WARRANTIES"
-#: License notices, file headers and short licenses, by SPDX identifier. Long
-#: licenses are known by their titles.
-LICENSES = {
+#: License notices, file headers and short licenses, by SPDX identifier.
+LICENSES: dict[str, str | tuple[str, ...]] = {
     "Apache-2.0": "Licensed under the {Apache License, Version 2.0}.",
     "MIT": "Released under the {MIT License}.",
     "CC-BY-4.0": "Licensed under {CC BY 4.0}.",
@@ -42,19 +43,19 @@ LICENSES = {
         the Software.""",
     "ISC (full text)": """Permission to use, copy, modify, and/or distribute this software for any purpose {with or without
         fee} is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
-    "MIT (notice)": "Licensed under the {MIT License}.",
-    "Apache-2.0 (full text)": "{Apache License Version 2.0, January 2004}",
     "MPL-2.0": "subject to the terms of the {Mozilla Public License, v. 2.0}.",
-    "MPL-2.0 (full text)": "{Mozilla Public License Version 2.0} 1. {Definitions}",
     "BSD-2-Clause (full text)": _BSD.format("") + _BSD_DISCLAIMER,
     "BSD-3-Clause (full text)": _BSD.format("""Neither the name of the copyright holder nor the names of its contributors may be
         used to {endorse or promote products} derived from this software without specific prior written permission.""") + _BSD_DISCLAIMER,
+    "AGPL-3.0 (full text)": """{GNU Affero General Public License Version 3, 19 November 2007} Everyone is permitted to copy and
+        distribute verbatim copies of this license document, but changing it is not allowed. Preamble The GNU Affero General
+        Public License is a free, copyleft license for software and other kinds of works, specifically designed to ensure
+        cooperation with the community in the case of network server software.""",
 }
-for _id, _name, _version, _date in (
-        ("GPL-2.0", "General Public License", "2", "June 1991"), ("GPL-3.0", "General Public License", "3", "29 June 2007"),
-        ("LGPL-2.1", "Lesser General Public License", "2.1", "February 1999"),
-        ("LGPL-3.0", "Lesser General Public License", "3", "29 June 2007"),
-        ("AGPL-3.0", "Affero General Public License", "3", "19 November 2007")):
+for _id, _name, _version in (
+        ("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"),
+        ("LGPL-2.1", "Lesser General Public License", "2.1"), ("LGPL-3.0", "Lesser General Public License", "3"),
+        ("AGPL-3.0", "Affero General Public License", "3")):
     LICENSES |= {
         f"{_id}-only": f"This work is licensed under the {{GNU {_name}, version {_version}}}.",
         f"{_id}-only (header)": f"""under the terms of the {{GNU {_name}}} as published by the {{Free Software Foundation,
@@ -62,8 +63,40 @@ for _id, _name, _version, _date in (
         f"{_id}-only (short header)": f"under the terms of the {{GNU {_name} version {_version} as published}} by the Free Software Foundation",
         f"{_id}-or-later (header)": f"""under the terms of the {{GNU {_name}}} as published by the Free Software Foundation,
             either {{version {_version} of the License, or}} (at your option) {{any later version}}.""",
-        f"{_id} (full text)": f"{{GNU {_name} Version {_version}, {_date}}}",
     }
+#: What notices call a license, such as "released under the BSD 3-Clause License".
+TITLES = {
+    "MIT": ("MIT License",),
+    "Apache-2.0": ("Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License"),
+    "ISC": ("ISC License",),
+    "MPL-2.0": ("Mozilla Public License 2.0", "Mozilla Public License, Version 2.0"),
+    "CC0-1.0": ("CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal"),
+    "CC-BY-4.0": ("Creative Commons Attribution 4.0",),
+    "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0",),
+    "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0",),
+    "GPL-2.0": ("GNU General Public License v2.0", "GNU GPL v2", "GPLv2"),
+    "GPL-3.0": ("GNU General Public License v3.0", "GNU GPL v3", "GPLv3"),
+}
+for _id, _titles in TITLES.items():
+    LICENSES[f"{_id} (notice)"] = tuple(f"{verb} under {{{title}}}" for title in _titles
+                                        for verb in ("Licensed", "Released", "Distributed", "Available"))
+#: Identifiers looked for in "SPDX-License-Identifier" lines; of several in a line the first counts.
+for _id in ("MIT", "MIT-0", "ISC", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSD-3-Clause-Clear", "BSL-1.0", "Zlib", "Unlicense", "EPL-2.0",
+            "MPL-1.1", "MPL-2.0", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0", "CC-BY-NC-SA-4.0",
+            *(f"{gnu}{which}" for gnu in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0") for which in ("", "-only", "-or-later"))):
+    LICENSES[f"{_id} (SPDX line)"] = f"{{SPDX-License-Identifier: {_id}}}"
+#: Long licenses, whose texts stand in the folder ``license_texts``, and their titles.
+FULL_TEXTS = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
 #: Least coverage that counts as a license.
 COVERAGE = 0.85
 #: ASCII characters other than letters and digits part words.
@@ -74,6 +107,19 @@ def license_words(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().translate(_APART).split()
 
 
+def full_texts() -> dict[str, tuple[str, ...]]:
+    """The long licenses with their titles in braces, each also without the advice on
+    its use that follows its terms, as many copies leave that out."""
+    out = {}
+    for name, title in FULL_TEXTS.items():
+        text = (Path(__file__).parent / "license_texts" / f"{name}.txt").read_text()
+        at = re.search(r"\W+".join(re.findall(r"\w+", title)), text, re.IGNORECASE)
+        text = f"{text[:at.start()]}{{{at[0]}}}{text[at.end():]}"
+        terms = text.partition("END OF TERMS AND CONDITIONS")[0]
+        out[f"{name} (full text)"] = (text,) if terms == text else (text, terms)
+    return out
+
+
 def deciding_phrases(text: str) -> list[range]:
     """The places of the words in braces, phrase by phrase."""
     out, size = [], 0
@@ -118,16 +164,30 @@ def patience(a: Sequence[bytes], b: Sequence[bytes]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+@dataclass(frozen=True)
+class Template:
+    """The words of a license or notice, and the places of its deciding phrases."""
+
+    license: str
+    words: list[bytes]
+    phrases: list[range]
+    deciding: frozenset[bytes]
+    vocabulary: frozenset[bytes]
+
+    @classmethod
+    def of(cls, name: str, text: str) -> Template:
+        words, phrases = license_words(text.encode()), deciding_phrases(text)
+        return cls(name, words, phrases, frozenset(words[i] for p in phrases for i in p), frozenset(words))
+
+
 class LicenseScanner:
     """Finds licenses in lists of words."""
 
-    def __init__(self, licenses: Mapping[str, str], coverage: float) -> None:
+    def __init__(self, licenses: Mapping[str, str | Sequence[str]], coverage: float) -> None:
         self.coverage = coverage
-        self.licenses = {name: license_words(text.encode()) for name, text in licenses.items() if text.strip()}
-        self.phrases = {name: deciding_phrases(licenses[name]) for name in self.licenses}
-        self.deciding = {name: {self.licenses[name][i] for p in phrases for i in p} for name, phrases in self.phrases.items()}
-        self.vocabulary = {name: frozenset(w) for name, w in self.licenses.items()}
-        self.all_words = frozenset().union(*self.vocabulary.values())
+        texts = [(name, t) for name, some in licenses.items() for t in ([some] if isinstance(some, str) else some)]
+        self.templates = [Template.of(name, t) for name, t in texts if t.strip()]
+        self.deciding = frozenset().union(*(t.deciding for t in self.templates))
 
     def _regions(self, places: list[int], size: int) -> Iterator[tuple[int, int]]:
         """Parts of a text with enough of a license's words within twice its length."""
@@ -141,29 +201,28 @@ class LicenseScanner:
         if start is not None:
             yield start, end
 
-    def _decided(self, name: str, pairs: list[tuple[int, int]]) -> bool:
+    def _decided(self, phrases: list[range], pairs: list[tuple[int, int]]) -> bool:
         """Whether the deciding phrases stand whole in the text."""
         partner = dict(pairs)
-        return all(partner.get(i, -1) == partner.get(p[0], -2) + i - p[0] for p in self.phrases[name] for i in p)
+        return all(partner.get(i, -1) == partner.get(p[0], -2) + i - p[0] for p in phrases for i in p)
 
     def scan(self, text: bytes | None) -> list[tuple[str, float, int, int]]:
         """License, coverage, first word and the word after the last one of each
         license found. Where several licenses overlap, the one with the most
         matching words stands for all."""
         words = license_words(text)
-        known = [i for i, w in enumerate(words) if w in self.all_words]
-        present, found = {words[i] for i in known}, []
-        for name, pattern in self.licenses.items():
-            if len(known) < self.coverage * len(pattern) or not self.deciding[name] <= present:
+        present, found = self.deciding.intersection(words), []
+        for t in self.templates:
+            pattern = t.words
+            if len(words) < self.coverage * len(pattern) or not t.deciding <= present:
                 continue
-            vocabulary = self.vocabulary[name]
-            for start, end in self._regions([i for i in known if words[i] in vocabulary], len(pattern)):
+            for start, end in self._regions([i for i, w in enumerate(words) if w in t.vocabulary], len(pattern)):
                 # Repeated notices in one region: a stretch of at most twice the license at a time.
                 while end - start >= self.coverage * len(pattern):
                     pairs = patience(pattern, words[start:min(end, start + 2 * len(pattern))])
-                    if pairs and len(pairs) >= self.coverage * len(pattern) and self._decided(name, pairs):
+                    if pairs and len(pairs) >= self.coverage * len(pattern) and self._decided(t.phrases, pairs):
                         first, last = start + min(j for _, j in pairs), start + max(j for _, j in pairs) + 1
-                        found.append((len(pairs), len(pairs) / len(pattern), name, first, last))
+                        found.append((len(pairs), len(pairs) / len(pattern), t.license, first, last))
                         start = last
                     else:
                         start += max(1, len(pattern) // 4)
@@ -174,17 +233,19 @@ class LicenseScanner:
         return sorted(out, key=lambda f: f[2])
 
 
-def scan_licenses(docs: DataFrame, licenses: Mapping[str, str] = LICENSES, coverage: float = COVERAGE,
+def scan_licenses(docs: DataFrame, licenses: Mapping[str, str | Sequence[str]] | None = None, coverage: float = COVERAGE,
                   text: str = "text", key: str = "doc_id") -> DataFrame:
     """``doc_id``, ``license``, ``coverage``, ``first_word`` and ``end_word``
     for every license found in a document.
 
     Letter case (ASCII) and punctuation are ignored, whole texts are scanned,
     and a notice that stands in a text several times is reported each time.
-    Phrases in braces in ``licenses`` must stand in the document whole.
+    ``licenses`` gives each license's text or alternative texts (by default
+    :data:`LICENSES` and :func:`full_texts`); phrases in braces must stand in the
+    document whole.
     Null and empty texts have none; repeated rows are reported each.
     """
-    licenses = dict(licenses)
+    licenses = dict(LICENSES | full_texts() if licenses is None else licenses)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scan = LicenseScanner(licenses, coverage).scan

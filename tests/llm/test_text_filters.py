@@ -4,7 +4,7 @@ import random
 from collections import defaultdict
 
 from metricforge.llm.decontaminate import drop_leaks, find_leaks
-from metricforge.llm.licenses import LICENSES, patience, scan_licenses
+from metricforge.llm.licenses import LICENSES, full_texts, patience, scan_licenses
 from metricforge.llm.quality import judge_quality, log_ratios
 from metricforge.llm.secret_scan import find_candidates, scan_secrets, train_secret_forest
 from metricforge.llm.toxicity import find_toxic, train_toxicity
@@ -127,10 +127,14 @@ def test_headers_and_titles_of_common_licenses(make_docs):
         "LGPL-2.1-or-later (header)": header.format(";", "Lesser General Public License", ";", 2.1),
         "AGPL-3.0-or-later (header)": header.format(":", "Affero General Public License", ",", 3),
         "GPL-2.0-only": "This work is licensed under the GNU General Public License, version 2.",
-        "GPL-3.0 (full text)": "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n",
-        "Apache-2.0 (full text)": "Apache License\n Version 2.0, January 2004\n http://www.apache.org/licenses/",
         "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not",
         "MIT (notice)": "Licensed under the MIT license",
+        "MIT (SPDX line)": "// SPDX-License-Identifier: MIT\n#include <stdio.h>",
+        "Apache-2.0 (SPDX line)": "# SPDX-License-Identifier: Apache-2.0",
+        "GPL-2.0-or-later (SPDX line)": "/* SPDX-License-Identifier: GPL-2.0-or-later */",
+        "Apache-2.0 (notice)": "Licensed under the Apache License 2.0",
+        "BSD-3-Clause (notice)": "It is released under the terms of the BSD 3-Clause License, see below.",
+        "CC0-1.0 (notice)": "Licensed under CC0 1.0 Universal",
         "BSD-2-Clause (full text)": LICENSES["BSD-2-Clause (full text)"],
         "BSD-3-Clause (full text)": LICENSES["BSD-3-Clause (full text)"],
     }
@@ -138,6 +142,20 @@ def test_headers_and_titles_of_common_licenses(make_docs):
     assert found == list(enumerate(texts))
 
 
+def test_long_licenses_as_a_whole(make_docs, prose):
+    whole, texts = full_texts(), {}
+    for name, versions in whole.items():
+        for text in versions:
+            text = text.replace("{", "").replace("}", "")
+            texts[len(texts)] = (name, f"{prose(1, 50)}\n{text}\n{prose(2, 50)}")
+            texts[len(texts)] = (name, text.lower().replace("\n", "\n// ").replace(" the ", " ", 9))
+            texts[len(texts)] = (None, text[len(text) // 2:])
+    mention = "The GNU General Public License, Version 3, 29 June 2007 and the Apache License, Version 2.0, January 2004 are long texts."
+    texts[len(texts)] = (None, mention)
+    found = scan_licenses(make_docs([(i, t) for i, (_, t) in texts.items()])).where("license LIKE '%full text%'").collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in texts.items() if name]
+
+
 def test_toxicity_on_unseen_documents(spark, make_docs, prose):
     # Made-up insults mark the made-up toxic texts.
     rows = [(i, prose(i, 60) + (" you Grumbold! " if i % 4 == 0 else " ") + ("vexling" if i % 8 == 0 else "") + prose(-i, 9)) for i in range(400)]
