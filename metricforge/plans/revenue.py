@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricforge.functions.dates import fiscal_quarter, month_start
@@ -41,6 +41,16 @@ def tier_revenue_at_order(orders: DataFrame, customers: DataFrame) -> DataFrame:
             .agg(F.sum("orders").alias("orders"), F.sum("revenue_usd").cast(MONEY38).alias("revenue_usd")))
 
 
+def months_known(first: Column, cutoff: Column) -> Column:
+    """Calendar months crossed from a customer's first order to ``cutoff``."""
+    return (F.year(cutoff) * 12 + F.month(cutoff)) - (F.year(first) * 12 + F.month(first))
+
+
+def flat_projection(past: Column, months: Column) -> Column:
+    """Twelve times the spend per calendar month so far; NULL below one month."""
+    return F.when(months > 0, 12 * past.cast("double") / months)
+
+
 def projection_backtest(orders: DataFrame, cutoff: dt.date, end: dt.date) -> DataFrame:
     """Per value segment: the annual spend projected from orders before ``cutoff``
     and the actual spend from ``cutoff`` up to, but not on, ``end``.
@@ -58,9 +68,8 @@ def projection_backtest(orders: DataFrame, cutoff: dt.date, end: dt.date) -> Dat
                          F.coalesce(F.sum(F.when(past, spent)).cast(MONEY38), zero).alias("past"),
                          F.coalesce(F.sum(F.when(~past, spent)).cast(MONEY38), zero).alias("actual"))
                     .where(F.col("first") < F.lit(cutoff)))
-    months = (cutoff.year * 12 + cutoff.month) - (F.year("first") * 12 + F.month("first"))
-    projected = F.when(months > 0, 12 * F.col("past").cast("double") / months)
-    return (per_customer.withColumn("projected", projected)
+    months = months_known(F.col("first"), F.lit(cutoff))
+    return (per_customer.withColumn("projected", flat_projection(F.col("past"), months))
             .groupBy(value_segment(F.col("past")).alias("value_segment"))
             .agg(F.count(F.lit(1)).alias("customers"), F.sum("projected").alias("projected_usd"),
                  F.sum("actual").cast(MONEY38).alias("actual_usd"),

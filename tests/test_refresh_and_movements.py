@@ -8,6 +8,7 @@ import pytest
 
 from metricforge.plans.columns import monitor_columns
 from metricforge.plans.engineering import developer_productivity, engineering_metrics
+from metricforge.plans.forecast import customer_value_forecast_job, forecast_spend
 from metricforge.plans.metrics_refresh import refresh_engineering_metrics
 from metricforge.plans.ownership import code_ownership
 from metricforge.plans.revenue import revenue_bridge, revenue_restatement
@@ -95,3 +96,24 @@ def test_refreshed_metrics_equal_a_rebuild(spark, tmp_path):
     for _ in range(2):
         got = rows(refresh_engineering_metrics(spark, commits, changes, prs, roster, str(tmp_path)))
         assert got == want and [(r.developer_id, r.week_start.day, r.commits) for r in got] == [("d1", 1, 2), ("d1", 22, 0), ("d2", 8, 1)]
+
+
+def test_forecast_learns_from_the_year_before(spark):
+    rows = [order("1", "a", "2022-06-01", 10), order("2", "a", "2022-08-01", 50), order("3", "b", "2023-06-01", 999), order("4", "b", "2023-07-01", 30),
+            order("5", "b", "2024-07-01", 77), order("6", "c", "2024-06-30", -5), order("7", None, "2023-01-01", 1)]
+    cutoffs = dt.date(2023, 7, 1), dt.date(2024, 7, 1)
+    got = {(r.cutoff.year, r.customer_id): tuple(r)[2:] for r in forecast_spend(spark.createDataFrame(rows + rows, ORDERS), *cutoffs).collect()}
+    # b looks in 2023 like a did in 2022: one order, a month ago. a is in a band that nobody was in.
+    assert got[2023, "b"] == (pytest.approx(50), 12 * 999.0, 30) and got[2023, "a"] == (pytest.approx(12 * 60 / 13), pytest.approx(12 * 60 / 13), 0)
+    assert got[2024, "c"] == (pytest.approx(30), -60.0, None) and set(got) == {(2023, "a"), (2023, "b"), (2024, "a"), (2024, "b"), (2024, "c")}
+    later = rows + [order("8", "b", "2023-09-01", 10 ** 6)]
+    assert {(r.customer_id, r.forecast_usd) for r in forecast_spend(spark.createDataFrame(later, ORDERS), *cutoffs).where("actual_usd IS NOT NULL").collect()} == {
+        (c, v[0]) for (year, c), v in got.items() if year == 2023}
+
+
+def test_forecast_beats_the_flat_projection(spark, sf001):
+    past = customer_value_forecast_job(spark, sf001).where("actual_usd IS NOT NULL").toPandas().astype({"actual_usd": float})
+    assert len(past) > 500 and past.forecast_usd.min() >= 0
+    error = {c: (past[c] - past.actual_usd).abs().mean() for c in ("forecast_usd", "projected_usd")}
+    order_of = {c: past[c].rank().corr(past.actual_usd.rank()) for c in error}
+    assert error["forecast_usd"] < 0.95 * error["projected_usd"] and order_of["forecast_usd"] > order_of["projected_usd"] + 0.03
