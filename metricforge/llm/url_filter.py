@@ -15,13 +15,21 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Terms that are enough to block a page.
-STRICT_TERMS = ("adult", "casino", "casinos", "escort", "escorts", "hentai", "malware", "phishing", "pills", "porn",
-                "porno", "spam", "viagra", "warez", "xxx")
-#: Terms that block a page together with another one.
-SOFT_TERMS = ("ad", "ads", "affiliate", "bet", "bets", "bonus", "cheap", "click", "coupon", "crack", "credit", "dating",
-              "deal", "deals", "discount", "download", "farm", "free", "gambling", "loan", "loans", "lottery", "nude",
-              "poker", "popup", "promo", "slots", "torrent", "track", "tracker", "win")
+#: Terms that are enough to block a page: English, then German, French, Spanish, Italian and Portuguese.
+STRICT_TERMS = (
+    "adult", "casino", "casinos", "escort", "escorts", "hentai", "malware", "phishing", "pills", "porn", "porno", "spam", "viagra", "warez", "xxx",
+    "erotik", "kasino", "pornos", "escorte", "escortes", "pornographie", "pornografia", "putas", "escorta", "erotismo", "acompanhantes",
+)
+#: Terms that block a page together with another one, in the same languages.
+SOFT_TERMS = (
+    "ad", "ads", "affiliate", "bet", "bets", "bonus", "cheap", "click", "coupon", "crack", "credit", "dating", "deal", "deals", "discount",
+    "download", "farm", "free", "gambling", "loan", "loans", "lottery", "nude", "poker", "popup", "promo", "slots", "torrent", "track", "tracker", "win",
+    "billig", "gewinnen", "gewinnspiel", "gutschein", "kostenlos", "kredit", "nackt", "rabatt", "wetten",
+    "gagner", "gratuit", "gratuite", "loterie", "rabais", "rencontres", "telecharger",
+    "apuestas", "barato", "citas", "descuento", "ganar", "gratis", "loteria", "ofertas", "prestamos",
+    "incontri", "prestito", "scommesse", "sconto", "vincere",
+    "apostas", "desconto", "emprestimo", "ganhar",
+)
 
 
 class Rule(NamedTuple):

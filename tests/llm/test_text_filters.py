@@ -206,3 +206,13 @@ def test_url_rules_and_terms(spark):
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, host string")
     got = [(r.host, r.path, r.rule, r.verdict) for r in filter_urls(pages, rules).orderBy("page_id").collect()]
     assert got == list(urls.values())
+
+
+def test_url_vocabulary_in_several_languages(spark):
+    # Made-up addresses.
+    bad = ["https://apuestas-gratis.test/", "https://x.test/kredit/kostenlos", "https://rencontres.test/?q=gratuit", "https://www.kasino.test"]
+    good = ["https://city-library.test/free-entry", "https://farmers-market.test/credits", "https://uni.test/kurse/kredit", "https://museo.test/gratis/gratis",
+            "https://news.test/2024/adulthood-and-loans", "https://essex.test/windows/tracking"]
+    pages = spark.createDataFrame(list(enumerate(bad + good)), "page_id long, url string")
+    blocked = {r.page_id for r in filter_urls(pages).where("verdict = 'block'").collect()}
+    assert blocked == set(range(len(bad)))
