retention_purge: empty expired days without Python tasks

Symptom: Purging a stored table took far more CPU than the rows it deletes, even for a few MB.
Evidence: Each expired day was replaced by an empty Python list spread over all cores: 4,896 of 7,765 tasks for 816 days. The returned table also opened every emptied day.
Fix: purge_expired writes an empty plan, one task a day, and the returned table skips folders of days before the retention period. The rows kept and returned are the same.
Effect: at 1 GB of input CPU 3462 -> 865 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 228 -> 44 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4682 -> 1892 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 3.28 GB, longest task 203 -> 64 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2840 -> 1275 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.58 GB, longest task 149 -> 52 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -285,18 +285,21 @@ def purge_expired(spark: SparkSession, path: str, loaded_at: str = "_loaded_at",
     Days that have expired as a whole are replaced by an empty file each; only the
     day in which the period begins is rewritten, if it holds expired rows. Kept days
     aren't touched, so a purge costs what it deletes, and one that stops is finished
-    by the next.
+    by the next. Readers of the rest don't open the emptied days.
     """
     as_of = as_of if as_of is not None else dt.datetime.now(tz=runs.UTC)
     cutoff = retention_cutoff(as_of, days)
     table = spark.read.parquet(path)
     rows = table.drop(LOAD_DAY)
     expired = table.where((F.col(LOAD_DAY) <= F.lit(cutoff.date())) & (F.col(loaded_at) < F.lit(cutoff)))
+    empty = rows.limit(0)  # planned as no rows at all, so that a day takes one task and no Python
     for (day,) in expired.select(LOAD_DAY).distinct().collect():  # one row for each day to purge
         folder = f"{path.rstrip('/')}/{LOAD_DAY}={day}"
-        kept = spark.createDataFrame([], rows.schema)
+        kept = empty
         if day == cutoff.date():
             ensure_checkpoint_dir(spark)
             kept = table.where((F.col(LOAD_DAY) == F.lit(day)) & (F.col(loaded_at) >= F.lit(cutoff))).drop(LOAD_DAY).checkpoint()
         kept.write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(path).drop(LOAD_DAY)
+    # Stored from another time zone, a kept row can lie in the day before.
+    since = F.lit(cutoff.date() - dt.timedelta(days=1))
+    return spark.read.parquet(path).where(F.col(LOAD_DAY).isNull() | (F.col(LOAD_DAY) >= since)).drop(LOAD_DAY)

@@ -253,3 +253,20 @@ def test_purge_leaves_kept_days_alone(spark):
         out = M.purge_expired(spark, path, days=1, as_of=ts(3, 6))
         assert sorted(r.k for r in out.collect()) == ["c", "d"] and out.columns == ["k", "v", "_loaded_at"]
     assert kept == {p: p.stat().st_mtime_ns for p in Path(path).glob("load_day=2024-06-03/*.parquet")}
+
+
+def test_purge_takes_one_task_a_day_and_reads_no_emptied_day(spark):
+    path = fresh_dir() + "/t"
+    rows = [("a", "1", ts(1)), ("b", None, ts(2)), (None, "3", ts(8)), ("d", "4", ts(9)), ("d", "4", ts(9)), ("e", "5", None)]
+    M.store_by_load_day(spark.createDataFrame(rows, VERSIONED), path)
+    sc = spark.sparkContext
+    sc.setJobGroup("purge", "purge of two days")
+    out = M.purge_expired(spark, path, days=1, as_of=ts(9))
+    sc.setJobGroup("other", "other")
+    tracker = sc.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("purge") for s in tracker.getJobInfo(j).stageIds]
+    assert {s.numTasks for s in stages if s.name.startswith("parquet")} == {1}
+    assert sorted(out.collect(), key=str) == sorted(spark.createDataFrame(rows[2:], VERSIONED).collect(), key=str)
+    scan = out._jdf.queryExecution().executedPlan().toString()
+    assert "load_day" in scan.partition("PartitionFilters: [")[2].partition("]")[0]
+    assert spark.read.parquet(path).count() == 4
