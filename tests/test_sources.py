@@ -84,6 +84,17 @@ def test_a_day_that_does_not_exist_makes_its_column_text(spark):
     assert [(t.kind, t.sql_type) for t in infer_types(rows)] == [("text", "string"), ("number", "double")]
 
 
+def test_declared_text_columns_are_only_counted(spark):
+    from metricforge.sources.infer import _findings, infer_types
+
+    rows = spark.createDataFrame([("007", "-1.25", "x1.2345", None), ("007", "-1.25", "x1.2345", None), (None, "+300", "9e9", None), ("1e5", None, "", None)],
+                                 "id string, amount string, code string, none string")
+    assert [(t.kind, t.sql_type, t.n_rows, t.n_nulls) for t in infer_types(rows, ["id"])] == [
+        ("text", "string", 4, 1), ("number", "decimal(5,2)", 4, 1), ("text", "string", 4, 0), ("text", "string", 4, 4)]
+    assert {(t.kind, t.n_rows, t.n_nulls) for t in infer_types(rows.limit(0), ["id"])} == {("text", 0, 0)}
+    assert "RLIKE" not in rows.agg(_findings("id", True))._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_stopped_write_leaves_the_old_table_readable(spark, tmp_path):
     from metricforge.sources.files import read_table, write_table
     from metricforge.sources.versions import old_versions
