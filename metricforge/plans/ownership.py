code_ownership: add a folder to its commit once, without shuffling the pairs

Symptom: The report shuffled far more than it reads, mostly pairs of a commit and a folder above its files.
Evidence: On ten times sf0.1 the pairs were shuffled twice, once to remove repeats and once to join the commits: 180 of 272 MB.
Fix: Each commit's paths are put in order, so that only the first path inside a folder adds it, and the commits are joined before a path is turned into folders. What is shuffled then are counts by folder and developer.
Effect: at 1 GB of input CPU 708 -> 580 s, shuffle 2.83 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 319 -> 290 MB; at 6 GB of input CPU 2375 -> 1628 s, shuffle 17.57 -> 7.44 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 44 -> 33 s, peak JVM execution memory of a task 638 -> 396 MB; with hot keys, at 1 GB of input CPU 724 -> 560 s, shuffle 2.80 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 319 -> 290 MB.

@@ -28,10 +28,13 @@ def code_ownership(commits: DataFrame, changes: DataFrame, roster: DataFrame) ->
     """
     known = stage_commits(commits, roster).where(F.col("developer_id").isNotNull()).select("commit_id", "developer_id")
     parents = changes.select("commit_id", F.regexp_extract("file_path", r"(?s)^(.*/)", 1).alias("parent")).where("parent <> ''").distinct()
-    touched = parents.select("commit_id", F.explode(folders_above(F.col("parent"))).alias("folder")).distinct()
+    # In order of path, the paths inside a folder follow each other: only the first adds the folder to its commit.
+    in_order = parents.withColumn("before", F.lag("parent", 1, "").over(Window.partitionBy("commit_id").orderBy("parent")))
+    added = F.filter(folders_above(F.col("parent")), lambda folder: ~F.startswith(F.col("before"), F.concat(folder, F.lit("/"))))
+    touched = in_order.join(known, "commit_id").select("developer_id", F.explode(added).alias("folder"))
     active = (latest_per_key(roster.select("developer_id", "start_date", "team_id", "is_active"), "developer_id", "start_date", "team_id")
               .where("is_active").select("developer_id", F.lit(True).alias("active")))
-    share = touched.join(known, "commit_id").groupBy("folder", "developer_id").agg(F.count(F.lit(1)).alias("n"))
+    share = touched.groupBy("folder", "developer_id").agg(F.count(F.lit(1)).alias("n"))
     levels = (share.join(active, "developer_id", "left").groupBy("folder", "n")
               .agg(F.count(F.lit(1)).alias("people"), F.count("active").alias("active")))
     more = Window.partitionBy("folder").orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)

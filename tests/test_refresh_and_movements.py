@@ -2,6 +2,7 @@
 refresh of engineering metrics, against values computed by hand."""
 
 import datetime as dt
+import re
 from decimal import Decimal as D
 
 import pytest
@@ -61,6 +62,20 @@ def test_owners_of_folders(spark):
     assert got == {"src": (4, 3, 0.5, 2, 0.75), "src/main": (2, 2, 0.5, 2, 1.0), "doc": (1, 1, 1.0, 1, 0.0)}
 
 
+def test_a_commit_counts_once_in_a_folder_of_many_paths(spark):
+    paths = ["a/b/x", "a-b/x", "a/b-c/x", "a/b/c/x", "a/b/c/y", "a b/x", "a/x", "/a/x", "//x", "a//b/x", "ä/é/x", "a/b\n/x", "A/x", "x", "", None]
+    changes = [(str(i), p) for i in range(4) for p in paths[i:]] * 2 + [(None, "a/x"), ("9", "a/x")]
+    commits = spark.createDataFrame([(str(i), f"d{i % 3}") for i in range(4)] + [("7", "d1"), (None, "d1")], "commit_id string, author_id string").selectExpr(
+        "*", "CAST(NULL AS STRING) AS author_email", "false AS is_merge_commit", "TIMESTAMP '2024-01-01' AS committed_at", "'m' AS message")
+    roster = spark.createDataFrame([], "developer_id string, start_date date, team_id string, is_active boolean, developer_email string")
+    touched = {(c, "/".join(p.split("/")[:i])) for c, p in changes if c in set("0123") and p for i in range(1, p.count("/") + 1)}
+    want = {f: (sum(g == f for _, g in touched), len({int(c) % 3 for c, g in touched if g == f})) for _, f in touched}
+    owners = code_ownership(commits, spark.createDataFrame(changes, "commit_id string, file_path string"), roster)
+    # Folders are shuffled as counts for each developer, not for each commit.
+    assert not re.search(r"hashpartitioning\(commit_id#\d+, folder#\d+", owners._jdf.queryExecution().executedPlan().toString())
+    assert {r.folder: (r.commits, r.developers) for r in owners.collect()} == want
+
+
 def test_first_null_of_a_column_is_an_anomaly(spark):
     def load(day, *values):
         return [(v, at("2024-01-01 23:59") + dt.timedelta(days=day)) for v in values]
